@@ -144,3 +144,19 @@ def land_forestry_extract(spark: SparkSession, data_dir: str, out_dir: str | Non
     except sinks.CoverageError:
         return table
     return sinks.read_csv(spark, target, schemas.FORESTRY_EXTRACT, sep=";")
+
+
+def upsert_curated_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Landed batches merged in landing order into a curated, keyed report table."""
+    from timberflow.operators.curation import CuratedReports
+
+    out = out_dir or job_dir(spark, "upsert_curated_reports")
+    return CuratedReports(spark, out).merge_all(read_reports(spark, data_dir))
+
+
+def mirror_flows_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mirror flows from the current version of each regulated report."""
+    from timberflow.operators import cleaning, mirror
+
+    latest = revisions.latest_revisions(read_reports(spark, data_dir, REGULATED))
+    return mirror.mirror_flows(cleaning.clean_trade(latest))
