@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from timberflow.plans.sql_fragments import MIRROR, MIRROR_COLUMNS, clean, latest, scope, sides
+from timberflow.plans.sql_fragments import MIRROR, MIRROR_COLUMNS, clean, latest, scope, score, sides
 
 _LATEST_COLUMNS = (
     "extract, period, reporterCode, flowCode, partnerCode, cmdCode, reporterISO, reporterDesc, partnerISO, "
@@ -73,6 +73,14 @@ SELECT {MIRROR_COLUMNS} FROM mirror"""
 
 STREAMING_MIRROR_FLOWS_SQL = MIRROR_FLOWS_LATEST_SQL
 
+STREAMING_DISCREPANCY_INDEX_SQL = f"""WITH {latest('latest_all')},
+latest AS (SELECT * FROM latest_all WHERE extract = 'due_diligence'),
+{clean(source='latest')},
+{sides()},
+{MIRROR}
+SELECT exporter_iso, avg({score()}) AS discrepancies_index
+FROM mirror WHERE starts_with(cmd_code, '4403') GROUP BY exporter_iso"""
+
 LEAF_ITEMS_SQL = """SELECT DISTINCT par, code, label FROM forestry_params
 WHERE par = 'element' OR (par = 'item' AND NOT contains(code, '>'))"""
 
