@@ -15,9 +15,7 @@ EVENT_WINDOW = 5
 
 
 def _rough_wood(spark: SparkSession, data_dir: str, with_sides: bool = False) -> DataFrame:
-    return mirror_table(spark, data_dir, with_sides=with_sides).where(
-        F.col("cmd_code").startswith(ROUGH_WOOD_PREFIX)
-    )
+    return mirror_table(spark, data_dir, with_sides=with_sides, prefix=ROUGH_WOOD_PREFIX)
 
 
 def trade_components(spark: SparkSession, data_dir: str) -> DataFrame:

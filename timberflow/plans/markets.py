@@ -76,7 +76,7 @@ def _first_law_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def diversion_by_market_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rough-wood export value to markets with a law in force versus markets without."""
     since = _first_law_year(spark, data_dir)
-    rows = mirror_table(spark, data_dir).where(F.col("cmd_code").startswith(ROUGH_WOOD_PREFIX))
+    rows = mirror_table(spark, data_dir, prefix=ROUGH_WOOD_PREFIX)
     joined = rows.join(since, rows["importer_iso"] == since["iso"], "left")
     market = F.when(
         F.col("_since").isNotNull() & (F.col("_since") <= period_int(F.col("period"))), "regulated"
@@ -96,8 +96,7 @@ def indirect_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     since = _first_law_year(spark, data_dir)
     edges = (
-        mirror_table(spark, data_dir)
-        .where(F.col("cmd_code").startswith(ROUGH_WOOD_PREFIX))
+        mirror_table(spark, data_dir, prefix=ROUGH_WOOD_PREFIX)
         .groupBy("period", "exporter_iso", "importer_iso")
         .agg(F.sum(F.coalesce("primary_value_imp", "primary_value_exp", F.lit(0.0))).alias("value"))
     )

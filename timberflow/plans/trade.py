@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timberflow.functions.exprs import ROUGH_WOOD_PREFIX
 from timberflow.functions.naming import snake_name
 from timberflow.operators import discrepancy, mirror
 from timberflow.operators.profiling import profile_columns
@@ -35,8 +36,20 @@ def oriented_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirror.one_side_flows(cleaned(spark, data_dir), "M")
 
 
-def mirror_table(spark: SparkSession, data_dir: str, with_sides: bool = False) -> DataFrame:
-    return mirror.mirror_flows(cleaned(spark, data_dir), with_sides=with_sides)
+def mirror_table(
+    spark: SparkSession, data_dir: str, with_sides: bool = False, prefix: str | None = None
+) -> DataFrame:
+    """Mirror flows of the regulated extract, optionally of one product family only.
+
+    ``cmd_code`` is part of the flow key, so restricting both sides to a
+    prefix before the full join gives the same rows as filtering after it,
+    while the filter reaches the Parquet scan (it cannot cross the join's
+    coalesced key).
+    """
+    clean = cleaned(spark, data_dir)
+    if prefix is not None:
+        clean = clean.where(F.col("cmd_code").startswith(prefix))
+    return mirror.mirror_flows(clean, with_sides=with_sides)
 
 
 def mirror_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,7 +79,7 @@ def mirror_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discrepancy_index_table(spark: SparkSession, data_dir: str, on_zero: str = "nan") -> DataFrame:
-    return discrepancy.discrepancy_index(mirror_table(spark, data_dir), on_zero=on_zero)
+    return discrepancy.discrepancy_index(mirror_table(spark, data_dir, prefix=ROUGH_WOOD_PREFIX), on_zero=on_zero)
 
 
 def discrepancy_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,7 +100,7 @@ def index_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return discrepancy.discrepancy_index(
-        mirror_table(spark, data_dir), by=("period",), with_rows=True
+        mirror_table(spark, data_dir, prefix=ROUGH_WOOD_PREFIX), by=("period",), with_rows=True
     ).select("exporter_iso", "period", "discrepancies_index", "rows")
 
 
@@ -99,8 +112,8 @@ def index_by_heading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_ratio_of_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    return discrepancy.index_ratio_of_sums(mirror_table(spark, data_dir))
+    return discrepancy.index_ratio_of_sums(mirror_table(spark, data_dir, prefix=ROUGH_WOOD_PREFIX))
 
 
 def pair_discrepancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return discrepancy.pair_discrepancy(mirror_table(spark, data_dir, with_sides=True))
+    return discrepancy.pair_discrepancy(mirror_table(spark, data_dir, with_sides=True, prefix=ROUGH_WOOD_PREFIX))
