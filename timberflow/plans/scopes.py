@@ -78,7 +78,7 @@ def catalogue_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
         *cols, F.lit("orphan").alias("problem")
     )
     level_mismatch = cat.where(
-        F.length("code").cast("string") != F.col("level")
+        ~F.coalesce(F.length("code") == F.col("level").try_cast("int"), F.lit(False))
     ).select(*cols, F.lit("level_mismatch").alias("problem"))
     prefix_mismatch = lower.where(~F.col("code").startswith(F.col("parent_code"))).select(
         *cols, F.lit("prefix_mismatch").alias("problem")
@@ -88,8 +88,10 @@ def catalogue_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edition_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level-6 codes present in one edition and not the next, per consecutive pair."""
-    cat = read_table(spark, data_dir, "hs_catalogue").where(F.col("level") == "6")
-    editions = [r[0] for r in cat.select("classification").distinct().orderBy("classification").collect()]
+    full = read_table(spark, data_dir, "hs_catalogue")
+    # The editions are a handful of labels (H3..H6); listing them names the pairs.
+    editions = [r[0] for r in full.select("classification").distinct().orderBy("classification").collect()]
+    cat = full.where(F.col("level") == "6")
     pairs = spark.createDataFrame(list(zip(editions, editions[1:])), "from_edition string, to_edition string")
     codes = cat.select("classification", "code").distinct()
     a = pairs.join(codes, pairs["from_edition"] == codes["classification"]).select(

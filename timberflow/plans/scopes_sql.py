@@ -35,14 +35,14 @@ FROM hs_catalogue c WHERE level IN ('4', '6') AND NOT EXISTS (
   SELECT 1 FROM hs_catalogue p WHERE p.classification = c.classification AND p.code = c.parent_code)
 UNION ALL
 SELECT classification, code, level, parent_code, 'level_mismatch' FROM hs_catalogue
-WHERE CAST(length(code) AS VARCHAR) <> level
+WHERE NOT coalesce(length(code) = TRY_CAST(level AS INTEGER), FALSE)
 UNION ALL
 SELECT classification, code, level, parent_code, 'prefix_mismatch' FROM hs_catalogue
 WHERE level IN ('4', '6') AND NOT starts_with(code, parent_code)"""
 
 EDITION_CONCORDANCE_SQL = """WITH codes AS (SELECT DISTINCT classification, code FROM hs_catalogue WHERE level = '6'),
 eds AS (SELECT classification AS e, lead(classification) OVER (ORDER BY classification) AS nxt
-        FROM (SELECT DISTINCT classification FROM codes)),
+        FROM (SELECT DISTINCT classification FROM hs_catalogue)),
 pairs AS (SELECT e AS from_edition, nxt AS to_edition FROM eds WHERE nxt IS NOT NULL),
 a AS (SELECT from_edition, to_edition, code FROM pairs JOIN codes ON codes.classification = from_edition),
 b AS (SELECT from_edition, to_edition, code FROM pairs JOIN codes ON codes.classification = to_edition)
