@@ -60,6 +60,20 @@ def clean_rules(
     ]
 
 
+def filter_trade(
+    reports: DataFrame,
+    year_stop: int = DEFAULT_YEAR_STOP,
+    flows: Sequence[str] = ("X", "M"),
+    excluded_iso: Sequence[str] = DEFAULT_EXCLUDED_ISO,
+) -> DataFrame:
+    """Project, rename and apply the row rules, keeping repeated rows."""
+    projected = project_trade(reports) if "reporterISO" in reports.columns else reports
+    keep = None
+    for _, rule in clean_rules(year_stop, flows, excluded_iso):
+        keep = rule if keep is None else keep & rule
+    return projected.where(keep)
+
+
 def clean_trade(
     reports: DataFrame,
     year_stop: int = DEFAULT_YEAR_STOP,
@@ -71,8 +85,4 @@ def clean_trade(
     Duplicates are judged on all nine kept columns, so rows that differ only
     in a measure both survive. Cleaning its own output changes nothing.
     """
-    projected = project_trade(reports) if "reporterISO" in reports.columns else reports
-    keep = None
-    for _, rule in clean_rules(year_stop, flows, excluded_iso):
-        keep = rule if keep is None else keep & rule
-    return projected.where(keep).distinct()
+    return filter_trade(reports, year_stop, flows, excluded_iso).distinct()

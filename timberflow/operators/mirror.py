@@ -41,8 +41,22 @@ def one_side_flows(clean: DataFrame, flow_code: str) -> DataFrame:
     )
 
 
+def pair_sides(exports: DataFrame, imports: DataFrame, keys) -> DataFrame:
+    """Full outer pairing of two oriented sides on ``keys``; key columns are merged.
+
+    Null keys never match. The flow key holds period, both countries and the
+    product, so a large reporter spreads over many keys, and exact copies are
+    removed map-side before the shuffle; when both sides arrive partitioned
+    on the keys the join adds no exchange of its own.
+    """
+    keys = list(keys)
+    exp_cols = [c for c in exports.columns if c not in keys]
+    imp_cols = [c for c in imports.columns if c not in keys]
+    return exports.join(imports, keys, "full").select(*keys, *exp_cols, *imp_cols)
+
+
 def mirror_flows(clean: DataFrame, keys=FLOW_KEY, with_sides: bool = False) -> DataFrame:
-    """Full outer join of the export and import sides on the flow key.
+    """Pair the export and import sides on the flow key, keeping one-sided rows.
 
     Repeated keys multiply; unmatched rows keep the other side's measures
     null. ``with_sides`` adds boolean ``has_exp`` and ``has_imp`` saying which
@@ -56,18 +70,67 @@ def mirror_flows(clean: DataFrame, keys=FLOW_KEY, with_sides: bool = False) -> D
     if with_sides:
         exports = exports.withColumn("has_exp", F.lit(True))
         imports = imports.withColumn("has_imp", F.lit(True))
-    paired = exports.join(imports, list(keys), "full")
+    paired = pair_sides(exports, imports, keys)
     columns = list(keys) + ["net_wgt_exp", "primary_value_exp", "net_wgt_imp", "primary_value_imp"]
     if with_sides:
-        paired = paired.select(
+        return paired.select(
             *columns,
             F.coalesce("has_exp", F.lit(False)).alias("has_exp"),
             F.coalesce("has_imp", F.lit(False)).alias("has_imp"),
         )
-        return paired
     return paired.select(*columns)
 
 
+def oriented_reports(clean_rows: DataFrame) -> DataFrame:
+    """Cleaned rows of both flows with exporter and importer columns, before de-duplication."""
+    is_export = F.col("flow_code") == "X"
+    return clean_rows.select(
+        "period",
+        F.when(is_export, F.col("reporter_iso")).otherwise(F.col("partner_iso")).alias("exporter_iso"),
+        F.when(is_export, F.col("reporter_desc")).otherwise(F.col("partner_desc")).alias("exporter_desc"),
+        F.when(is_export, F.col("partner_iso")).otherwise(F.col("reporter_iso")).alias("importer_iso"),
+        F.when(is_export, F.col("partner_desc")).otherwise(F.col("reporter_desc")).alias("importer_desc"),
+        "cmd_code", "flow_code", "net_wgt", "primary_value",
+    )
+
+
+def mirror_flows_co_partitioned(filtered: DataFrame, with_sides: bool = False) -> DataFrame:
+    """Mirror flows from cleaned-but-not-de-duplicated rows, one shuffle per side.
+
+    ``filtered`` holds the nine cleaning columns after the row rules and
+    before removing repeats. Each side is grouped on the flow key with the
+    set of its distinct (weight, value) versions: copies collapse map-side
+    before the shuffle (a batch landed many times never piles up in one
+    task), and the grouped output is already hash-partitioned on the flow
+    key, so the pairing join needs no further exchange. Exploding the sets
+    gives exactly the de-duplicated rows of each side.
+    """
+    oriented = oriented_reports(filtered)
+    sides = []
+    for flow, suffix in (("X", "_exp"), ("M", "_imp")):
+        versions = (
+            oriented.where(F.col("flow_code") == flow)
+            .groupBy(*FLOW_KEY)
+            .agg(F.collect_set(F.struct("net_wgt", "primary_value")).alias("_versions"))
+        )
+        side = versions.select(*FLOW_KEY, F.explode("_versions").alias("_v")).select(
+            *FLOW_KEY,
+            F.col("_v.net_wgt").alias(f"net_wgt{suffix}"),
+            F.col("_v.primary_value").alias(f"primary_value{suffix}"),
+        )
+        if with_sides:
+            side = side.withColumn(f"has{suffix}", F.lit(True))
+        sides.append(side)
+    paired = pair_sides(sides[0], sides[1], FLOW_KEY)
+    if with_sides:
+        return paired.select(
+            *MIRROR_COLUMNS,
+            F.coalesce("has_exp", F.lit(False)).alias("has_exp"),
+            F.coalesce("has_imp", F.lit(False)).alias("has_imp"),
+        )
+    return paired.select(*MIRROR_COLUMNS)
+
+
 def mirror_flows_iso_keys(clean: DataFrame) -> DataFrame:
     """Mirror flows paired on ISO codes only, each side summed per key first.
 
@@ -81,7 +144,7 @@ def mirror_flows_iso_keys(clean: DataFrame) -> DataFrame:
             F.sum(f"primary_value{suffix}").alias(f"primary_value{suffix}"),
         )
         sides.append(side)
-    return sides[0].join(sides[1], list(ISO_FLOW_KEY), "full").select(
+    return pair_sides(sides[0], sides[1], ISO_FLOW_KEY).select(
         *ISO_FLOW_KEY, "net_wgt_exp", "primary_value_exp", "net_wgt_imp", "primary_value_imp"
     )
 

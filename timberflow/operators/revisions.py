@@ -46,12 +46,13 @@ def batch_audit(reports: DataFrame) -> DataFrame:
         F.count_if(F.col("partnerISO") == "W00").alias("world_rows"),
     )
     distinct_rows = reports.distinct().groupBy("batch").agg(F.count(F.lit(1)).alias("_distinct"))
-    first_seen = reports.groupBy(*REPORT_KEY).agg(F.min("landed_at").alias("_first"))
+    # Copies of one report in one batch collapse map-side before any join.
+    versions = reports.groupBy(*REPORT_KEY, "batch", "landed_at").agg(F.count(F.lit(1)).alias("_c"))
+    first_seen = versions.groupBy(*REPORT_KEY).agg(F.min("landed_at").alias("_first"))
     revisions = (
-        reports.select(*REPORT_KEY, "batch", "landed_at")
-        .join(first_seen, list(REPORT_KEY))
+        versions.join(first_seen, list(REPORT_KEY))
         .groupBy("batch")
-        .agg(F.count_if(F.col("landed_at") > F.col("_first")).alias("revisions"))
+        .agg(F.coalesce(F.sum(F.when(F.col("landed_at") > F.col("_first"), F.col("_c"))), F.lit(0)).cast("bigint").alias("revisions"))
     )
     return (
         sizes.join(distinct_rows, "batch").join(revisions, "batch")

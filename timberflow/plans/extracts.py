@@ -159,4 +159,4 @@ def mirror_flows_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     from timberflow.operators import cleaning, mirror
 
     latest = revisions.latest_revisions(read_reports(spark, data_dir, REGULATED))
-    return mirror.mirror_flows(cleaning.clean_trade(latest))
+    return mirror.mirror_flows_co_partitioned(cleaning.filter_trade(latest))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from timberflow.functions.exprs import ROUGH_WOOD_PREFIX
 from timberflow.functions.naming import snake_name
-from timberflow.operators import discrepancy, mirror
+from timberflow.operators import cleaning, discrepancy, mirror
 from timberflow.operators.profiling import profile_columns
 from timberflow.plans.inputs import REGULATED, cleaned
 from timberflow.sources import schemas, sinks
-from timberflow.sources.tables import read_table
+from timberflow.sources.tables import read_reports, read_table
 from timberflow.storage import job_dir
 
 
@@ -46,10 +46,10 @@ def mirror_table(
     while the filter reaches the Parquet scan (it cannot cross the join's
     coalesced key).
     """
-    clean = cleaned(spark, data_dir)
+    rows = cleaning.filter_trade(read_reports(spark, data_dir, REGULATED))
     if prefix is not None:
-        clean = clean.where(F.col("cmd_code").startswith(prefix))
-    return mirror.mirror_flows(clean, with_sides=with_sides)
+        rows = rows.where(F.col("cmd_code").startswith(prefix))
+    return mirror.mirror_flows_co_partitioned(rows, with_sides=with_sides)
 
 
 def mirror_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

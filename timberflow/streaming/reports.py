@@ -122,7 +122,7 @@ class MirrorMaintainer:
             current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("period").parquet(self.state)
         )
-        flows = mirror.mirror_flows(cleaning.clean_trade(current))
+        flows = mirror.mirror_flows_co_partitioned(cleaning.filter_trade(current))
         (
             flows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("period").parquet(self.mirror)
