@@ -11,7 +11,8 @@ all rows.
 sketch, counts exactly how many values fall below and inside the bracket,
 and repeats on the bracket until every group's bracket is small. Only then
 are the bracketed rows ordered by a window, one small partition per group.
-The driver only ever receives one number per round.
+The driver only ever receives one number per round; the per-group state
+(one row per group) is cached, and checkpointed while it is refined.
 """
 
 from __future__ import annotations
@@ -65,7 +66,9 @@ def rank_select(
         counts = spark.range(1).select(F.lit(0).alias("_rank_g")).join(counts, keys, "left").select(
             *keys, F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
         )
-    counts = counts.checkpoint()
+    # One row per group: small, cached rather than written; the refinement
+    # rounds below cut their growing lineage with checkpoints.
+    counts = counts.persist()
     state = (
         counts.where(F.col("n") > 0)
         .select(
@@ -77,7 +80,7 @@ def rank_select(
             F.col("n").alias("_in"),
             F.lit(False).alias("_stuck"),
         )
-        .checkpoint()
+        .persist()
     )
 
     def needs_refining(s: DataFrame) -> DataFrame:

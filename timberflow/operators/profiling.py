@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from timberflow.functions.ranks import rank_select
+from timberflow.storage import shared_dir
 
 QUARTILES = (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))
 PROFILE_COLUMNS = ("column_name", "count", "null_count", "mean", "std", "min", "q25", "q50", "q75", "max")
@@ -35,6 +36,7 @@ def _render(values: pd.Series, integral: pd.Series) -> pd.Series:
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column of ``df`` with its statistics rendered as strings."""
+    shared_dir(df.sparkSession)
     fields = df.schema.fields
     numeric = [f.name for f in fields if isinstance(f.dataType, T.NumericType)]
     integral = {f.name for f in fields if isinstance(f.dataType, T.IntegralType)}
@@ -66,7 +68,10 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
     if numeric:
         pairs = ", ".join(f"'{n}', CAST(`{n}` AS DOUBLE)" for n in numeric)
-        melted = df.selectExpr(f"stack({len(numeric)}, {pairs}) AS (column_name, value)")
+        # The long table feeds every round of the rank selection: write it once.
+        melted = df.selectExpr(f"stack({len(numeric)}, {pairs}) AS (column_name, value)").where(
+            F.col("value").isNotNull()
+        ).checkpoint()
         qs = df.sparkSession.createDataFrame([(name, q) for name, q in QUARTILES], "qname string, q double")
         per_q = melted.crossJoin(F.broadcast(qs))
         ranked = rank_select(
