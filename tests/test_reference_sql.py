@@ -22,6 +22,7 @@ CASES = [
     ("index_by_heading", trade.index_by_heading, trade_sql.INDEX_BY_HEADING_SQL),
     ("index_ratio_of_sums", trade.index_ratio_of_sums, trade_sql.INDEX_RATIO_OF_SUMS_SQL),
     ("pair_discrepancy", trade.pair_discrepancy, trade_sql.PAIR_DISCREPANCY_SQL),
+    ("underdeclared_exports", trade.underdeclared_exports, trade_sql.UNDERDECLARED_EXPORTS_SQL),
     ("hierarchy_expand", scopes.hierarchy_expand, scopes_sql.HIERARCHY_EXPAND_SQL),
     ("regulated_codes_hs6", scopes.regulated_codes_hs6, scopes_sql.REGULATED_CODES_HS6_SQL),
     ("placebo_codes_hs6", scopes.placebo_codes_hs6, scopes_sql.PLACEBO_CODES_HS6_SQL),
@@ -64,6 +65,7 @@ CASES = [
     ("extract_shape", extracts.extract_shape, extracts_sql.EXTRACT_SHAPE_SQL),
     ("observed_domains", extracts.observed_domains, extracts_sql.OBSERVED_DOMAINS_SQL),
     ("coverage_check", extracts.coverage_check, extracts_sql.COVERAGE_CHECK_SQL),
+    ("placebo_coverage_check", extracts.placebo_coverage_check, extracts_sql.PLACEBO_COVERAGE_CHECK_SQL),
     ("export_semicolon_csv", extracts.export_semicolon_csv, extracts_sql.EXPORT_SEMICOLON_CSV_SQL),
     ("mirror_flows_latest", extracts.mirror_flows_latest, extracts_sql.MIRROR_FLOWS_LATEST_SQL),
     ("leaf_items", extracts.leaf_items, extracts_sql.LEAF_ITEMS_SQL),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timberflow.operators import coverage, forestry, revisions
-from timberflow.plans.inputs import REGULATED, scope_for
+from timberflow.plans.inputs import PLACEBO, REGULATED, scope_for
 from timberflow.sources import schemas, sinks
 from timberflow.sources.landing import conform
 from timberflow.sources.tables import read_reports, read_table
@@ -69,6 +69,11 @@ def coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_coverage(spark, data_dir, REGULATED)
 
 
+def placebo_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage report of the placebo extract against the placebo scope's products."""
+    return trade_coverage(spark, data_dir, PLACEBO)
+
+
 def consolidated_extract(spark: SparkSession, data_dir: str, extract: str) -> DataFrame:
     """Every landed report of an extract, all batches, cast to the nine declared columns."""
     return conform(read_reports(spark, data_dir, extract), schemas.TRADE_RAW)

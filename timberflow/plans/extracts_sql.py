@@ -58,6 +58,21 @@ UNION ALL
 SELECT dimension, value, 'unexpected' FROM observed o
 WHERE NOT EXISTS (SELECT 1 FROM requested r WHERE o.dimension = r.dimension AND o.value = r.value)"""
 
+PLACEBO_COVERAGE_CHECK_SQL = f"""WITH {scope('placebo_codes', placebo=True)},
+requested AS (
+  SELECT 'period' AS dimension, CAST(y AS VARCHAR) AS value FROM range(1996, 2025) t(y)
+  UNION SELECT 'flow', f FROM (VALUES ('X'), ('M')) t(f)
+  UNION SELECT 'product', code FROM scope),
+observed AS (
+  SELECT DISTINCT 'period' AS dimension, period AS value FROM customs_reports WHERE extract = 'placebo'
+  UNION SELECT DISTINCT 'product', cmdCode FROM customs_reports WHERE extract = 'placebo'
+  UNION SELECT DISTINCT 'flow', flowCode FROM customs_reports WHERE extract = 'placebo')
+SELECT dimension, value, 'missing' AS status FROM requested r
+WHERE NOT EXISTS (SELECT 1 FROM observed o WHERE o.dimension = r.dimension AND o.value = r.value)
+UNION ALL
+SELECT dimension, value, 'unexpected' FROM observed o
+WHERE NOT EXISTS (SELECT 1 FROM requested r WHERE o.dimension = r.dimension AND o.value = r.value)"""
+
 LAND_TRADE_EXTRACT_SQL = """SELECT period, reporterISO, reporterDesc, flowCode, partnerISO, partnerDesc, cmdCode,
        CAST(netWgt AS DOUBLE) AS netWgt, CAST(primaryValue AS DOUBLE) AS primaryValue
 FROM customs_reports WHERE extract = 'due_diligence'"""

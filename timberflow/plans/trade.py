@@ -117,3 +117,24 @@ def index_ratio_of_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_discrepancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return discrepancy.pair_discrepancy(mirror_table(spark, data_dir, with_sides=True, prefix=ROUGH_WOOD_PREFIX))
+
+
+def underdeclared_exports(spark: SparkSession, data_dir: str, ratio: float = 0.5) -> DataFrame:
+    """Matched rough-wood flows whose exporter declares under ``ratio`` of the importer's value.
+
+    Per exporter and year: matched flows, how many are under-declared, and the
+    value the exporter and the importers declared on those flows. A screen
+    for the pattern the index summarises, at the level of single flows.
+    """
+    sides = mirror_table(spark, data_dir, with_sides=True, prefix=ROUGH_WOOD_PREFIX).where(
+        F.col("has_exp") & F.col("has_imp")
+    )
+    low = F.coalesce(F.col("primary_value_exp"), F.lit(0.0)) < F.lit(ratio) * F.coalesce(
+        F.col("primary_value_imp"), F.lit(0.0)
+    )
+    return sides.groupBy("exporter_iso", "period").agg(
+        F.count(F.lit(1)).alias("matched_flows"),
+        F.count_if(low).alias("underdeclared_flows"),
+        F.coalesce(F.sum(F.when(low, F.col("primary_value_exp"))), F.lit(0.0)).alias("declared_value"),
+        F.coalesce(F.sum(F.when(low, F.col("primary_value_imp"))), F.lit(0.0)).alias("partner_value"),
+    )

@@ -67,3 +67,9 @@ FROM (SELECT exporter_iso, importer_iso, sum(coalesce(primary_value_exp, 0)) AS
              count(*) FILTER (WHERE has_exp AND NOT has_imp) AS export_only,
              count(*) FILTER (WHERE has_imp AND NOT has_exp) AS import_only
       FROM mirror WHERE starts_with(cmd_code, '4403') GROUP BY ALL)"""
+
+UNDERDECLARED_EXPORTS_SQL = _MIRROR_WITH + """SELECT exporter_iso, period, count(*) AS matched_flows,
+  count(*) FILTER (WHERE coalesce(primary_value_exp, 0) < 0.5 * coalesce(primary_value_imp, 0)) AS underdeclared_flows,
+  coalesce(sum(primary_value_exp) FILTER (WHERE coalesce(primary_value_exp, 0) < 0.5 * coalesce(primary_value_imp, 0)), 0) AS declared_value,
+  coalesce(sum(primary_value_imp) FILTER (WHERE coalesce(primary_value_exp, 0) < 0.5 * coalesce(primary_value_imp, 0)), 0) AS partner_value
+FROM mirror WHERE starts_with(cmd_code, '4403') AND has_exp AND has_imp GROUP BY ALL"""
