@@ -72,6 +72,8 @@ CASES = [
     ("forestry_coverage_check", extracts.forestry_coverage_check, extracts_sql.FORESTRY_COVERAGE_CHECK_SQL),
     ("forestry_by_element", extracts.forestry_by_element, extracts_sql.FORESTRY_BY_ELEMENT_SQL),
     ("apparent_consumption", extracts.apparent_consumption, extracts_sql.APPARENT_CONSUMPTION_SQL),
+    ("forestry_customs_reconciliation", extracts.forestry_customs_reconciliation,
+     extracts_sql.FORESTRY_CUSTOMS_RECONCILIATION_SQL),
     ("land_forestry_extract", extracts.land_forestry_extract, extracts_sql.LAND_FORESTRY_EXTRACT_SQL),
 ]
 

@@ -125,11 +125,23 @@ def forestry_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forestry_by_element(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forestry.by_element(read_table(spark, data_dir, "forestry_stats"))
+    return forestry.by_element(read_table(spark, data_dir, "forestry_stats")).drop("item")
+
+
+def forestry_customs_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forestry export quantities against customs export weights per country, year and product class.
+
+    Items and products are matched through their product class (roundwood,
+    sawnwood, panels, ...) taken from the item name and the HS heading.
+    """
+    from timberflow.plans.inputs import cleaned
+
+    exports = cleaned(spark, data_dir, REGULATED, ("X",)).unionByName(cleaned(spark, data_dir, PLACEBO, ("X",)))
+    return forestry.reconcile_exports(read_table(spark, data_dir, "forestry_stats"), exports)
 
 
 def apparent_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forestry.apparent_consumption(forestry_by_element(spark, data_dir))
+    return forestry.apparent_consumption(forestry.by_element(read_table(spark, data_dir, "forestry_stats")))
 
 
 def forestry_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,7 @@ obs AS (SELECT DISTINCT item_code FROM forestry_stats)
 SELECT item_code, 'missing' AS status FROM (SELECT * FROM req EXCEPT SELECT * FROM obs)
 UNION ALL SELECT item_code, 'unexpected' FROM (SELECT * FROM obs EXCEPT SELECT * FROM req)"""
 
-FORESTRY_BY_ELEMENT_SQL = """SELECT area, max(area_code_iso3) AS area_iso, item_code, year,
+_FORESTRY_WIDE_SQL = """SELECT area, max(area_code_iso3) AS area_iso, item_code, max(item) AS item, year,
   max(value) FILTER (WHERE element_code = '5516') AS production,
   max(value) FILTER (WHERE element_code = '5616') AS import_qty,
   max(value) FILTER (WHERE element_code = '5916') AS export_qty,
@@ -113,7 +113,10 @@ FORESTRY_BY_ELEMENT_SQL = """SELECT area, max(area_code_iso3) AS area_iso, item_
   max(value) FILTER (WHERE element_code = '5922') AS export_value
 FROM (SELECT DISTINCT * FROM forestry_stats) GROUP BY area, item_code, year"""
 
-APPARENT_CONSUMPTION_SQL = f"""WITH wide AS ({FORESTRY_BY_ELEMENT_SQL})
+FORESTRY_BY_ELEMENT_SQL = f"""SELECT area, area_iso, item_code, year, production, import_qty, export_qty,
+  import_value, export_value FROM ({_FORESTRY_WIDE_SQL})"""
+
+APPARENT_CONSUMPTION_SQL = f"""WITH wide AS ({_FORESTRY_WIDE_SQL})
 SELECT area_iso, item_code, year, production, import_qty, export_qty,
        production + coalesce(import_qty, 0) - coalesce(export_qty, 0) AS consumption
 FROM wide WHERE area_iso IS NOT NULL AND production IS NOT NULL"""
@@ -124,3 +127,30 @@ LATE_ARRIVALS_BY_PERIOD_SQL = """SELECT extract, period, count(*) AS rows,
   count(*) FILTER (WHERE landed_at >= make_timestamptz(CAST(period AS INTEGER) + 3, 1, 1, 0, 0, 0, 'UTC')) AS late_rows,
   max(landed_at) AS last_landed
 FROM customs_reports GROUP BY ALL"""
+
+
+def _class_case(column: str, by_prefix: bool) -> str:
+    from timberflow.operators.forestry import ITEM_PRODUCT_CLASSES
+
+    parts = []
+    for word, cls, prefixes in ITEM_PRODUCT_CLASSES:
+        if by_prefix:
+            parts += [f"WHEN starts_with({column}, '{p}') THEN '{cls}'" for p in prefixes]
+        else:
+            parts.append(f"WHEN contains(lower({column}), '{word}') THEN '{cls}'")
+    return "CASE " + " ".join(parts) + " END"
+
+
+FORESTRY_CUSTOMS_RECONCILIATION_SQL = f"""WITH wide AS ({_FORESTRY_WIDE_SQL}),
+{clean('due_diligence', ('X',), 'exp_reg')},
+{clean('placebo', ('X',), 'exp_pla')},
+f AS (SELECT area_iso AS iso, year, {_class_case('item', False)} AS product_class, sum(export_qty) AS forestry_export_qty
+      FROM wide WHERE area_iso IS NOT NULL GROUP BY ALL),
+c AS (SELECT reporter_iso AS iso, period AS year, {_class_case('cmd_code', True)} AS product_class,
+             sum(net_wgt) AS customs_export_wgt
+      FROM (SELECT * FROM exp_reg UNION ALL SELECT * FROM exp_pla) GROUP BY ALL)
+SELECT f.iso, f.year, f.product_class, f.forestry_export_qty, c.customs_export_wgt,
+       CASE WHEN f.forestry_export_qty > 0 AND c.customs_export_wgt > 0
+            THEN c.customs_export_wgt / f.forestry_export_qty END AS kg_per_m3
+FROM f LEFT JOIN c ON c.iso = f.iso AND c.year = f.year AND c.product_class = f.product_class
+WHERE f.product_class IS NOT NULL AND f.forestry_export_qty IS NOT NULL"""
