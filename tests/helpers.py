@@ -1,4 +1,9 @@
-"""Builders of small report tables for the tests."""
+"""Builders of small report tables for the tests.
+
+Every report built here is made up for the tests: the country codes are real
+ISO codes only because cleaning drops codes with digits, and the weights,
+values, batches and landing times are invented.
+"""
 
 from __future__ import annotations
 

@@ -14,6 +14,7 @@ from timberflow.sources import schemas
 
 @pytest.fixture(scope="module")
 def case_a(spark):
+    # Made-up reports for the test.
     rows = [
         report("2015", "BRA", "X", "DEU", "440311", 10, 100),
         report("2015", "DEU", "M", "BRA", "440311", 12, 300),
@@ -90,6 +91,7 @@ def test_trim_without_values_removes_nothing(spark):
 
 @pytest.fixture(scope="module")
 def case_c(spark):
+    # A made-up catalogue, code list and member list for the test.
     catalogue = spark.createDataFrame(
         [
             ("H4", "440311", "x", "4403", "6"), ("H4", "440320", "x", "4403", "6"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timberflow.functions.exprs import period_int
+from timberflow.functions.ranks import nearest_rank, rank_select
 from timberflow.operators import cleaning, policy, trimming
 from timberflow.operators.profiling import profile_columns
 from timberflow.plans.inputs import PLACEBO, REGULATED, cleaned, regulated_scope, scope_for
@@ -217,23 +218,62 @@ def policy_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows each cleaning and trimming rule removes, per extract, rules applied in order."""
-    results = []
-    extracts = [r[0] for r in read_table(spark, data_dir, "customs_reports").select("extract").distinct().collect()]
-    for extract in sorted(extracts):
-        current = cleaning.project_trade(read_reports(spark, data_dir, extract))
-        stages = []
-        for name, rule in cleaning.clean_rules(flows=("M",)):
-            current = current.where(rule)
-            stages.append((name, current))
-        deduped = current.distinct().checkpoint()
-        stages.append(("duplicate", deduped))
-        trimmed = trimming.trim_low_outliers(deduped, trimming.low_tail_cuts(deduped))
-        stages.append(("trim", trimmed))
-        total = read_reports(spark, data_dir, extract).count()
-        previous = total
-        for name, stage in stages:
-            remaining = stage.count()
-            results.append((extract, name, previous - remaining, remaining))
-            previous = remaining
-    return spark.createDataFrame(results, "extract string, rule string, removed bigint, remaining bigint")
+    """Rows each cleaning and trimming rule removes, per extract, rules applied in order.
+
+    One pass tags every report with the first row rule it breaks; the
+    de-duplication and trimming counts come from the surviving rows, with the
+    trimming cuts computed per extract. The number of jobs does not depend on
+    the number of extracts.
+    """
+    reports = read_reports(spark, data_dir)
+    rules = cleaning.clean_rules(flows=("M",))
+    projected = reports.select("extract", *[F.col(c).alias(n) for c, n in zip(cleaning.TRADE_COLUMNS, cleaning.CLEAN_COLUMNS)])
+    tag = None
+    for name, rule in rules:
+        broken = ~F.coalesce(rule, F.lit(False))
+        tag = F.when(broken, name) if tag is None else tag.when(broken, name)
+    tagged = projected.withColumn("_rule", tag.otherwise(None))
+    order = [name for name, _ in rules] + ["duplicate", "trim"]
+    per_rule = tagged.groupBy("extract", "_rule").agg(F.count(F.lit(1)).alias("_n"))
+    survivors = tagged.where(F.col("_rule").isNull()).drop("_rule")
+    distinct = survivors.distinct().checkpoint()
+    survived = survivors.groupBy("extract").agg(F.count(F.lit(1)).alias("_survived"))
+    kept = distinct.groupBy("extract").agg(F.count(F.lit(1)).alias("_distinct"))
+    cuts = rank_select(_melt_with_extract(distinct), ["extract", "measure"], "value", nearest_rank(trimming.DEFAULT_Q))
+    wide = cuts.groupBy("extract").agg(
+        *[F.max(F.when(F.col("measure") == m, F.col("value"))).alias(f"_cut_{m}") for m in cleaning.MEASURES]
+    )
+    keep = None
+    for m in cleaning.MEASURES:
+        rule = F.col(m).isNull() | F.col(f"_cut_{m}").isNull() | (F.col(m) > F.col(f"_cut_{m}"))
+        keep = rule if keep is None else keep & rule
+    trimmed = distinct.join(wide, "extract", "left").where(keep).groupBy("extract").agg(
+        F.count(F.lit(1)).alias("_trimmed")
+    )
+    totals = reports.groupBy("extract").agg(F.count(F.lit(1)).alias("_total"))
+    counts = {}
+    for r in per_rule.collect():
+        counts[(r["extract"], r["_rule"])] = r["_n"]
+    stage_counts = {}
+    for frame, col in ((survived, "_survived"), (kept, "_distinct"), (trimmed, "_trimmed"), (totals, "_total")):
+        for r in frame.collect():
+            stage_counts[(r["extract"], col)] = r[col]
+    rows = []
+    # One row per extract and rule: a table bounded by extracts x rules.
+    for extract in sorted({e for e, _ in stage_counts}):
+        remaining = stage_counts[(extract, "_total")]
+        for name in order:
+            if name == "duplicate":
+                removed = stage_counts.get((extract, "_survived"), 0) - stage_counts.get((extract, "_distinct"), 0)
+            elif name == "trim":
+                removed = stage_counts.get((extract, "_distinct"), 0) - stage_counts.get((extract, "_trimmed"), 0)
+            else:
+                removed = counts.get((extract, name), 0)
+            remaining -= removed
+            rows.append((extract, name, removed, remaining))
+    return spark.createDataFrame(rows, "extract string, rule string, removed bigint, remaining bigint")
+
+
+def _melt_with_extract(rows: DataFrame) -> DataFrame:
+    pairs = ", ".join(f"'{m}', `{m}`" for m in cleaning.MEASURES)
+    return rows.selectExpr("extract", f"stack({len(cleaning.MEASURES)}, {pairs}) AS (measure, value)")
