@@ -127,15 +127,33 @@ class MirrorMaintainer:
             flows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("period").parquet(self.mirror)
         )
-        if self._exists(self.mirror):
-            index = discrepancy.discrepancy_index(self.mirror_table())
-            index.write.mode("overwrite").parquet(f"{self.index}/{epoch:012d}")
-
+        # Index state: per exporter and period, the sum and count of scores and
+        # the number of zero-total rows; only the touched periods are rebuilt.
+        scored = discrepancy.with_prefix(flows).select("exporter_iso", "period", discrepancy.score().alias("_s"))
+        partial = scored.groupBy("exporter_iso", "period").agg(
+            F.sum(F.when(~F.isnan("_s"), F.col("_s"))).alias("score_sum"),
+            F.count_if(~F.isnan("_s")).alias("score_count"),
+            F.count_if(F.isnan("_s")).alias("nan_count"),
+        )
+        (
+            partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("period").parquet(self.index)
+        )
     def mirror_table(self) -> DataFrame:
         return self.spark.read.schema(schemas.MIRROR).parquet(self.mirror).select(*mirror.MIRROR_COLUMNS)
 
     def index_table(self) -> DataFrame:
-        return _latest_epoch(self.spark, self.index)
+        """The index from the per-period partial sums: NaN when any score is NaN."""
+        parts = self.spark.read.schema(
+            "exporter_iso string, score_sum double, score_count long, nan_count long, period string"
+        ).parquet(self.index)
+        totals = parts.groupBy("exporter_iso").agg(
+            F.sum("score_sum").alias("_sum"), F.sum("score_count").alias("_n"), F.sum("nan_count").alias("_nan")
+        )
+        value = F.when(F.col("_nan") > 0, F.lit(float("nan"))).otherwise(F.col("_sum") / F.col("_n"))
+        return totals.where((F.col("_n") + F.col("_nan")) > 0).select(
+            "exporter_iso", value.alias("discrepancies_index")
+        )
 
     def run(self, landing_dir: str, checkpoint: str, files_per_batch: int = 8) -> None:
         query = (
