@@ -26,6 +26,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
+        if abs(v) < 1e-9:
+            # Differences of equal sums summed in another order.
+            return 0.0
         return float(f"{v:.9g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
@@ -41,7 +44,7 @@ def rows_of(values) -> Counter:
 
 
 def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> int:
-    """Spark rows equal the SQL rows as multisets (floats to 9 significant digits)."""
+    """Spark rows equal the SQL rows as multisets (floats to 9 significant digits, 1e-9 absolute)."""
     rel = con.sql(sql)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in rel.columns], (spark_df.columns, rel.columns)
     expected = rows_of(rel.fetchall())

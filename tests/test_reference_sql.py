@@ -68,6 +68,7 @@ CASES = [
     ("placebo_coverage_check", extracts.placebo_coverage_check, extracts_sql.PLACEBO_COVERAGE_CHECK_SQL),
     ("export_semicolon_csv", extracts.export_semicolon_csv, extracts_sql.EXPORT_SEMICOLON_CSV_SQL),
     ("mirror_flows_latest", extracts.mirror_flows_latest, extracts_sql.MIRROR_FLOWS_LATEST_SQL),
+    ("revision_effect_on_index", extracts.revision_effect_on_index, extracts_sql.REVISION_EFFECT_ON_INDEX_SQL),
     ("leaf_items", extracts.leaf_items, extracts_sql.LEAF_ITEMS_SQL),
     ("forestry_coverage_check", extracts.forestry_coverage_check, extracts_sql.FORESTRY_COVERAGE_CHECK_SQL),
     ("forestry_by_element", extracts.forestry_by_element, extracts_sql.FORESTRY_BY_ELEMENT_SQL),

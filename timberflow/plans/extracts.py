@@ -177,3 +177,28 @@ def mirror_flows_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     latest = revisions.latest_revisions(read_reports(spark, data_dir, REGULATED))
     return mirror.mirror_flows_co_partitioned(cleaning.filter_trade(latest))
+
+
+def revision_effect_on_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exporter: the rough-wood index from all landed rows and from current versions only.
+
+    Re-issued reports with changed measures multiply mirror pairs when every
+    landed version is kept; the difference shows how much that moves each
+    exporter's index.
+    """
+    from timberflow.functions.exprs import ROUGH_WOOD_PREFIX
+    from timberflow.operators import cleaning, discrepancy, mirror
+
+    def index(reports: DataFrame, name: str) -> DataFrame:
+        rows = cleaning.filter_trade(reports).where(F.col("cmd_code").startswith(ROUGH_WOOD_PREFIX))
+        return discrepancy.discrepancy_index(mirror.mirror_flows_co_partitioned(rows)).withColumnRenamed(
+            "discrepancies_index", name
+        )
+
+    reports = read_reports(spark, data_dir, REGULATED)
+    every = index(reports, "index_all_versions")
+    current = index(revisions.latest_revisions(reports), "index_current_versions")
+    return every.join(current, "exporter_iso", "full").select(
+        "exporter_iso", "index_all_versions", "index_current_versions",
+        (F.col("index_current_versions") - F.col("index_all_versions")).alias("difference"),
+    )

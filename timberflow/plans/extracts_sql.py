@@ -154,3 +154,13 @@ SELECT f.iso, f.year, f.product_class, f.forestry_export_qty, c.customs_export_w
             THEN c.customs_export_wgt / f.forestry_export_qty END AS kg_per_m3
 FROM f LEFT JOIN c ON c.iso = f.iso AND c.year = f.year AND c.product_class = f.product_class
 WHERE f.product_class IS NOT NULL AND f.forestry_export_qty IS NOT NULL"""
+
+REVISION_EFFECT_ON_INDEX_SQL = f"""WITH {clean()},
+{sides()},
+{MIRROR},
+idx_all AS (SELECT exporter_iso, avg({score()}) AS index_all_versions
+            FROM mirror WHERE starts_with(cmd_code, '4403') GROUP BY exporter_iso),
+idx_cur AS ({STREAMING_DISCREPANCY_INDEX_SQL})
+SELECT exporter_iso, index_all_versions, discrepancies_index AS index_current_versions,
+       discrepancies_index - index_all_versions AS difference
+FROM idx_all FULL JOIN idx_cur USING (exporter_iso)"""
