@@ -34,8 +34,13 @@ def _render(values: pd.Series, integral: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
-    """One row per column of ``df`` with its statistics rendered as strings."""
+def profile_columns(df: DataFrame, materialize: bool = False) -> DataFrame:
+    """One row per column of ``df`` with its statistics rendered as strings.
+
+    ``materialize`` writes the long table of numeric values once (to the
+    checkpoint folder) before the rank selection reads it several times; use
+    it when ``df`` is expensive to recompute rather than a plain scan.
+    """
     shared_dir(df.sparkSession)
     fields = df.schema.fields
     numeric = [f.name for f in fields if isinstance(f.dataType, T.NumericType)]
@@ -68,10 +73,11 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
     if numeric:
         pairs = ", ".join(f"'{n}', CAST(`{n}` AS DOUBLE)" for n in numeric)
-        # The long table feeds every round of the rank selection: write it once.
         melted = df.selectExpr(f"stack({len(numeric)}, {pairs}) AS (column_name, value)").where(
             F.col("value").isNotNull()
-        ).checkpoint()
+        )
+        if materialize:
+            melted = melted.checkpoint()
         qs = df.sparkSession.createDataFrame([(name, q) for name, q in QUARTILES], "qname string, q double")
         per_q = melted.crossJoin(F.broadcast(qs))
         ranked = rank_select(

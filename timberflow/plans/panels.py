@@ -113,7 +113,7 @@ def partitioned_panel_write(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def profile_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile_columns(panel_table(spark, data_dir))
+    return profile_columns(panel_table(spark, data_dir), materialize=True)
 
 
 def panel_annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:
