@@ -11,7 +11,7 @@ def test_rerun_skips_completed_targets(spark, data_root, tmp_path):
     first = {r["target"]: (r["status"], r["rows"]) for r in refresh.refresh_all(spark, folder, out).collect()}
     assert set(first) == {t[0] for t in refresh.TARGETS}
     blocked = {t for t, (status, _) in first.items() if status == "blocked"}
-    for name, _job, deps, _gated in refresh.TARGETS:
+    for name, _job, deps in refresh.TARGETS:
         if any(d in blocked for d in deps):
             assert name in blocked
     second = {r["target"]: (r["status"], r["rows"]) for r in refresh.refresh_all(spark, folder, out).collect()}

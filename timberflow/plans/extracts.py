@@ -149,8 +149,15 @@ def forestry_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(stats, schemas.FORESTRY_EXTRACT)
 
 
-def land_forestry_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """All forestry rows, written as semicolon CSV only when the item coverage is exact."""
+def land_forestry_extract(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, fail: bool = False
+) -> DataFrame:
+    """All forestry rows, written as semicolon CSV only when the item coverage is exact.
+
+    When the check fails nothing is written; the job raises
+    :class:`timberflow.sources.sinks.CoverageError` with the missing and
+    unexpected item codes if ``fail``, else returns the unwritten table.
+    """
     out = out_dir or job_dir(spark, "land_forestry_extract")
     target = f"{out}/extract"
     stats = read_table(spark, data_dir, "forestry_stats")
@@ -159,6 +166,8 @@ def land_forestry_extract(spark: SparkSession, data_dir: str, out_dir: str | Non
     try:
         sinks.write_gated(report, lambda: sinks.write_csv(table, target, sep=";"))
     except sinks.CoverageError:
+        if fail:
+            raise
         return table
     return sinks.read_csv(spark, target, schemas.FORESTRY_EXTRACT, sep=";")
 

@@ -18,32 +18,29 @@ from timberflow.plans.inputs import PLACEBO, REGULATED
 from timberflow.sources.sinks import CoverageError
 from timberflow.storage import job_dir
 
-Target = tuple[str, Callable[[SparkSession, str, str], DataFrame], tuple[str, ...], bool]
-
-TARGETS: tuple[Target, ...] = (
-    ("build_regulated_scope", lambda s, d, o: scopes.build_regulated_scope(s, d, o), (), False),
-    ("build_placebo_scope", lambda s, d, o: scopes.build_placebo_scope(s, d, o), (), False),
-    (f"land_trade_extract:{REGULATED}", lambda s, d, o: extracts.land_trade_extract(s, d, REGULATED, o), ("build_regulated_scope",), True),
-    (f"land_trade_extract:{PLACEBO}", lambda s, d, o: extracts.land_trade_extract(s, d, PLACEBO, o), ("build_placebo_scope",), True),
-    ("land_forestry_extract", None, (), True),
-    ("policy_panel", lambda s, d, o: panels.policy_panel(s, d, o), (f"land_trade_extract:{REGULATED}",), False),
-    ("mirror_flows", lambda s, d, o: trade.mirror_flows(s, d, o), (f"land_trade_extract:{REGULATED}",), False),
-    ("discrepancy_index", lambda s, d, o: trade.discrepancy_index(s, d, o), ("mirror_flows",), False),
+Job = Callable[[SparkSession, str, str], DataFrame]
+
+# (target, job writing into a folder, targets it depends on), in dependency order.
+TARGETS: tuple[tuple[str, Job, tuple[str, ...]], ...] = (
+    ("build_regulated_scope", scopes.build_regulated_scope, ()),
+    ("build_placebo_scope", scopes.build_placebo_scope, ()),
+    (
+        f"land_trade_extract:{REGULATED}",
+        lambda s, d, o: extracts.land_trade_extract(s, d, REGULATED, o),
+        ("build_regulated_scope",),
+    ),
+    (
+        f"land_trade_extract:{PLACEBO}",
+        lambda s, d, o: extracts.land_trade_extract(s, d, PLACEBO, o),
+        ("build_placebo_scope",),
+    ),
+    ("land_forestry_extract", lambda s, d, o: extracts.land_forestry_extract(s, d, o, fail=True), ()),
+    ("policy_panel", panels.policy_panel, (f"land_trade_extract:{REGULATED}",)),
+    ("mirror_flows", trade.mirror_flows, (f"land_trade_extract:{REGULATED}",)),
+    ("discrepancy_index", trade.discrepancy_index, ("mirror_flows",)),
 )
 
 
-def _forestry(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    from timberflow.operators import forestry
-    from timberflow.sources import sinks
-    from timberflow.sources.tables import read_table
-
-    stats = read_table(spark, data_dir, "forestry_stats")
-    report = forestry.item_coverage(stats, read_table(spark, data_dir, "forestry_params"))
-    target = f"{out}/extract"
-    sinks.write_gated(report, lambda: sinks.write_csv(extracts.forestry_extract(spark, data_dir), target, sep=";"))
-    return sinks.read_csv(spark, target, extracts.schemas.FORESTRY_EXTRACT, sep=";")
-
-
 def _done_path(out: str, target: str) -> str:
     return f"{out}/{target.replace(':', '__')}/_done"
 
@@ -59,7 +56,7 @@ def _read_done(spark: SparkSession, path: str) -> int | None:
 def refresh_all(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Run all targets into ``out_dir``; one row per target with status and row count."""
     status: dict[str, tuple[str, int | None]] = {}
-    for name, job, deps, _gated in TARGETS:
+    for name, job, deps in TARGETS:
         if any(status[d][0] != "written" for d in deps):
             status[name] = ("blocked", None)
             continue
@@ -69,7 +66,7 @@ def refresh_all(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
             continue
         folder = f"{out_dir}/{name.replace(':', '__')}"
         try:
-            table = _forestry(spark, data_dir, folder) if job is None else job(spark, data_dir, folder)
+            table = job(spark, data_dir, folder)
         except CoverageError:
             status[name] = ("blocked", None)
             continue
