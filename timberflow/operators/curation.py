@@ -44,45 +44,54 @@ class CuratedReports:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
 
+    def _last_version(self) -> tuple[int, str | None]:
+        last = self.ledger().orderBy(F.desc("wave")).select("wave", "version").limit(1).collect()
+        return (0, None) if not last else (int(last[0]["wave"]), last[0]["version"])
+
+    def _read_version(self, version: str) -> DataFrame:
+        return self.spark.read.parquet(version).select(*revisions.LATEST_COLUMNS)
+
     def current(self) -> DataFrame | None:
-        last = self.ledger().orderBy(F.desc("wave")).select("version").limit(1).collect()
-        if not last:
-            return None
-        return self.spark.read.parquet(last[0]["version"]).select(*revisions.LATEST_COLUMNS)
+        _, version = self._last_version()
+        return None if version is None else self._read_version(version)
 
     def pending_batches(self, reports: DataFrame) -> DataFrame:
         """Landed batches not yet merged, with their landing time."""
         landed = reports.groupBy("batch").agg(F.min("landed_at").alias("landed_at"))
         return landed.join(self.ledger().select("batch"), "batch", "left_anti")
 
+    def _merge_wave(self, reports: DataFrame, batches: DataFrame, wave: int, base: str | None) -> str:
+        rows = reports.join(batches, "batch", "left_semi").select(*revisions.LATEST_COLUMNS)
+        if base is not None:
+            rows = self._read_version(base).unionByName(rows)
+        version = f"{self.root}/versions/{uuid.uuid4().hex}"
+        revisions.latest_revisions(rows).write.parquet(version)
+        entries = batches.select("batch", F.lit(wave).cast("long").alias("wave"), F.lit(version).alias("version"))
+        entries.write.mode("append").parquet(self.ledger_path)
+        return version
+
     def merge(self, reports: DataFrame, batches: DataFrame) -> None:
         """Merge the landed batches named in ``batches`` (column ``batch``) into a new version."""
-        ledger = self.ledger()
-        todo = batches.select("batch").distinct().join(ledger.select("batch"), "batch", "left_anti").checkpoint()
+        todo = batches.select("batch").distinct().join(self.ledger().select("batch"), "batch", "left_anti").checkpoint()
         if todo.isEmpty():
             return
-        rows = reports.join(todo, "batch", "left_semi").select(*revisions.LATEST_COLUMNS)
-        base = self.current()
-        if base is not None:
-            rows = base.unionByName(rows)
-        merged = revisions.latest_revisions(rows)
-        version = f"{self.root}/versions/{uuid.uuid4().hex}"
-        merged.write.parquet(version)
-        wave = (ledger.agg(F.max("wave")).first()[0] or 0) + 1
-        entries = todo.select("batch", F.lit(wave).cast("long").alias("wave"), F.lit(version).alias("version"))
-        entries.write.mode("append").parquet(self.ledger_path)
+        wave, base = self._last_version()
+        self._merge_wave(reports, todo, wave + 1, base)
 
     def merge_all(self, reports: DataFrame, waves: int = 4) -> DataFrame:
-        """Merge every pending batch, oldest landings first, in ``waves`` merges.
+        """Merge every pending batch, oldest landings first, in up to ``waves`` merges.
 
         Waves are cut from the landing catalogue (one row per landed batch, a
         table bounded by the number of downloads) by landing order.
         """
         order = Window.orderBy("landed_at", "batch")
         pending = self.pending_batches(reports).withColumn("_wave", F.ntile(waves).over(order)).checkpoint()
-        for w in range(1, waves + 1):
-            self.merge(reports, pending.where(F.col("_wave") == w))
-        current = self.current()
-        if current is None:
+        # One count per wave: a list bounded by ``waves``.
+        sizes = {r["_wave"]: r["count"] for r in pending.groupBy("_wave").count().collect()}
+        wave, version = self._last_version()
+        for w in sorted(sizes):
+            wave += 1
+            version = self._merge_wave(reports, pending.where(F.col("_wave") == w).select("batch"), wave, version)
+        if version is None:
             return self.spark.createDataFrame([], reports.select(*revisions.LATEST_COLUMNS).schema)
-        return current
+        return self._read_version(version)
