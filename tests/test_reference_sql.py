@@ -10,6 +10,7 @@ from timberflow.plans import scopes, scopes_sql, trade, trade_sql
 
 CASES = [
     ("clean_trade", trade.clean_trade, trade_sql.CLEAN_TRADE_SQL),
+    ("normalize_columns", trade.normalize_columns, trade_sql.NORMALIZE_COLUMNS_SQL),
     ("oriented_exports", trade.oriented_exports, trade_sql.ORIENTED_EXPORTS_SQL),
     ("oriented_imports", trade.oriented_imports, trade_sql.ORIENTED_IMPORTS_SQL),
     ("mirror_flows", trade.mirror_flows, trade_sql.MIRROR_FLOWS_SQL),
@@ -48,6 +49,7 @@ CASES = [
     ("regulated_import_growth", panels.regulated_import_growth, panels_sql.REGULATED_IMPORT_GROWTH_SQL),
     ("scope_trade_share", panels.scope_trade_share, panels_sql.SCOPE_TRADE_SHARE_SQL),
     ("policy_exposure", panels.policy_exposure, panels_sql.POLICY_EXPOSURE_SQL),
+    ("cleaning_audit", panels.cleaning_audit, panels_sql.CLEANING_AUDIT_SQL),
     ("top_partners_per_importer", markets.top_partners_per_importer, markets_sql.TOP_PARTNERS_PER_IMPORTER_SQL),
     ("top_exporters_by_product", markets.top_exporters_by_product, markets_sql.TOP_EXPORTERS_BY_PRODUCT_SQL),
     ("supplier_concentration", markets.supplier_concentration, markets_sql.SUPPLIER_CONCENTRATION_SQL),

@@ -108,3 +108,42 @@ POLICY_EXPOSURE_SQL = (
     + ", ".join([_exposure_flag("reporter", law) for law in _LAWS] + [_exposure_flag("partner", law) for law in _LAWS])
     + " FROM clean c"
 )
+
+CLEANING_AUDIT_SQL = f"""WITH tagged AS (
+  SELECT extract, period, reporterISO AS reporter_iso, reporterDesc AS reporter_desc, flowCode AS flow_code,
+         partnerISO AS partner_iso, partnerDesc AS partner_desc, cmdCode AS cmd_code, netWgt AS net_wgt,
+         primaryValue AS primary_value,
+         CASE WHEN NOT coalesce(period <= '2023', FALSE) THEN 'cutoff'
+              WHEN NOT coalesce(flowCode IN ('M'), FALSE) THEN 'flow'
+              WHEN NOT coalesce(NOT regexp_matches(reporterISO, 'XX|_X|[0-9]')
+                                AND NOT regexp_matches(partnerISO, 'XX|_X|[0-9]'), FALSE) THEN 'non_country'
+              WHEN NOT coalesce(reporterDesc <> partnerDesc, FALSE) THEN 'self_trade' END AS rule
+  FROM customs_reports),
+survivors AS (SELECT * EXCLUDE (rule) FROM tagged WHERE rule IS NULL),
+dist AS (SELECT DISTINCT * FROM survivors),
+vals AS (SELECT extract, 'net_wgt' AS measure, net_wgt AS v FROM dist WHERE net_wgt IS NOT NULL
+         UNION ALL SELECT extract, 'primary_value', primary_value FROM dist WHERE primary_value IS NOT NULL),
+ranked AS (SELECT extract, measure, v, row_number() OVER (PARTITION BY extract, measure ORDER BY v) - 1 AS pos,
+                  count(*) OVER (PARTITION BY extract, measure) AS n FROM vals),
+cuts AS (SELECT extract, max(v) FILTER (WHERE measure = 'net_wgt' AND pos = floor((n - 1) * 0.05::DOUBLE + 0.5)) AS cw,
+                max(v) FILTER (WHERE measure = 'primary_value' AND pos = floor((n - 1) * 0.05::DOUBLE + 0.5)) AS cv
+         FROM ranked GROUP BY extract),
+trimmed AS (SELECT d.extract, count(*) AS n FROM dist d LEFT JOIN cuts c USING (extract)
+            WHERE (d.net_wgt IS NULL OR c.cw IS NULL OR d.net_wgt > c.cw)
+              AND (d.primary_value IS NULL OR c.cv IS NULL OR d.primary_value > c.cv) GROUP BY d.extract),
+extracts AS (SELECT extract, count(*) AS total FROM customs_reports GROUP BY extract),
+rules AS (SELECT * FROM (VALUES ('cutoff', 1), ('flow', 2), ('non_country', 3), ('self_trade', 4),
+                                ('duplicate', 5), ('trim', 6)) r(rule, ord)),
+removed AS (
+  SELECT e.extract, r.rule, r.ord,
+    CASE r.rule
+      WHEN 'duplicate' THEN (SELECT count(*) FROM survivors s WHERE s.extract = e.extract)
+                          - (SELECT count(*) FROM dist d WHERE d.extract = e.extract)
+      WHEN 'trim' THEN (SELECT count(*) FROM dist d WHERE d.extract = e.extract)
+                     - coalesce((SELECT n FROM trimmed t WHERE t.extract = e.extract), 0)
+      ELSE (SELECT count(*) FROM tagged t WHERE t.extract = e.extract AND t.rule = r.rule) END AS removed,
+    e.total
+  FROM extracts e CROSS JOIN rules r)
+SELECT extract, rule, CAST(removed AS BIGINT) AS removed,
+       CAST(total - sum(removed) OVER (PARTITION BY extract ORDER BY ord) AS BIGINT) AS remaining
+FROM removed"""

@@ -8,6 +8,13 @@ _MIRROR_WITH = f"WITH {clean()},\n{sides()},\n{MIRROR}\n"
 
 CLEAN_TRADE_SQL = f"WITH {clean()} SELECT * FROM clean"
 
+NORMALIZE_COLUMNS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, column_name AS raw_name,
+       lower(replace(regexp_replace(column_name, '([a-z])([A-Z])', '\\1_\\2', 'g'), ' ', '_')) AS snake_name
+FROM (DESCRIBE {t})"""
+    for t in ("customs_reports", "forestry_stats")
+)
+
 ORIENTED_EXPORTS_SQL = (
     f"WITH {clean()},\n{sides()}\nSELECT period, exporter_iso, exporter_desc, importer_iso, importer_desc, "
     "cmd_code, net_wgt_exp, primary_value_exp FROM x"
