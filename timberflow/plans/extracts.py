@@ -108,9 +108,14 @@ def land_trade_extract_or_report(spark: SparkSession, data_dir: str, extract: st
 
 
 def export_semicolon_csv(spark: SparkSession, data_dir: str, extract: str = REGULATED, out_dir: str | None = None) -> DataFrame:
-    """A landed extract exported unchanged as one semicolon CSV and read back."""
+    """A landed extract exported unchanged as one semicolon CSV dataset and read back.
+
+    The dataset is one folder of part files written in parallel, each with the
+    header: an extract grows with the data, so it is never funnelled through
+    a single task.
+    """
     out = out_dir or job_dir(spark, "export_semicolon_csv")
-    sinks.write_csv(read_reports(spark, data_dir, extract), f"{out}/extract", sep=";", single_file=True)
+    sinks.write_csv(read_reports(spark, data_dir, extract), f"{out}/extract", sep=";")
     return sinks.read_csv(spark, f"{out}/extract", schemas.CUSTOMS_REPORTS, sep=";")
 
 
