@@ -18,8 +18,8 @@ def brute(values, position):
     return len(vals), vals[position(len(vals))]
 
 
-@pytest.mark.parametrize("window_rows", [200_000, 50])
-def test_grouped_rank_select_matches_sort(spark, window_rows):
+@pytest.mark.parametrize("window_rows,broadcast_groups", [(200_000, 10_000), (50, 10_000), (50, 0)])
+def test_grouped_rank_select_matches_sort(spark, window_rows, broadcast_groups):
     rng = random.Random(7)
     rows = []
     # One hot group with a third of the rows, ties, nulls and a group of nulls only.
@@ -32,7 +32,10 @@ def test_grouped_rank_select_matches_sort(spark, window_rows):
     df = spark.createDataFrame(rows, "g string, v double").repartition(7)
     got = {
         r["g"]: (r["n"], r["v"])
-        for r in rank_select(df, ["g"], "v", lower_median(), max_window_rows=window_rows, buckets=8).collect()
+        for r in rank_select(
+            df, ["g"], "v", lower_median(), max_window_rows=window_rows, buckets=8,
+            max_broadcast_groups=broadcast_groups,
+        ).collect()
     }
     by_group: dict[str, list] = {}
     for g, v in rows:

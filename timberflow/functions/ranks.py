@@ -42,6 +42,7 @@ def rank_select(
     buckets: int = 64,
     accuracy: int = 10_000,
     max_rounds: int = 12,
+    max_broadcast_groups: int = 10_000,
 ) -> DataFrame:
     """Per group of ``keys``: ``n`` non-null values and the value at ``position(n)``.
 
@@ -69,6 +70,15 @@ def rank_select(
     # One row per group: small, cached rather than written; the refinement
     # rounds below cut their growing lineage with checkpoints.
     counts = counts.persist()
+    # Every join below pairs the values with one row per group. Broadcast that
+    # side when the group count is checked to be small (a constant key, as in
+    # the global case, would otherwise send every value to one task); leave
+    # larger group tables to the planner's size-checked join choice.
+    few_groups = counts.count() <= max_broadcast_groups
+
+    def per_group(side: DataFrame) -> DataFrame:
+        return F.broadcast(side) if few_groups else side
+
     state = (
         counts.where(F.col("n") > 0)
         .select(
@@ -96,7 +106,7 @@ def rank_select(
         if pending.limit(1).count() == 0:
             break
         bracket = pending.select(*keys, "_lo", "_hi")
-        inside = nonnull.join(bracket, keys).where(_in_range("_lo", "_hi"))
+        inside = nonnull.join(per_group(bracket), keys).where(_in_range("_lo", "_hi"))
         sketch = inside.groupBy(*keys).agg(
             F.percentile_approx(_V, probs, accuracy).alias("_q")
         )
@@ -108,7 +118,7 @@ def rank_select(
             F.element_at("_q", F.least(j + 2, F.lit(buckets)) + 1).alias("_nhi"),
         )
         tally = (
-            nonnull.join(cand.select(*keys, "_lo", "_hi", "_nlo", "_nhi"), keys)
+            nonnull.join(per_group(cand.select(*keys, "_lo", "_hi", "_nlo", "_nhi")), keys)
             .where(_in_range("_lo", "_hi"))
             .groupBy(*keys)
             .agg(
@@ -137,7 +147,7 @@ def rank_select(
     ranged = state.where(~single).select(*keys, "_k", "_lo", "_hi", "_below")
     window = Window.partitionBy(*keys).orderBy(_V)
     picked = (
-        nonnull.join(ranged, keys)
+        nonnull.join(per_group(ranged), keys)
         .where(_in_range("_lo", "_hi"))
         .withColumn("_rn", F.row_number().over(window))
         .where(F.col("_below") + F.col("_rn") - 1 == F.col("_k"))
