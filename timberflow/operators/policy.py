@@ -71,8 +71,9 @@ def law_exposure(rows: DataFrame, laws: DataFrame, law_keys: list[str]) -> DataF
         F.map_from_entries(F.collect_list(F.struct("law", "year"))).alias("_laws")
     )
     year = period_int(F.col("period"))
-    rep = per_iso.select(F.col("iso").alias("_r_iso"), F.col("_laws").alias("_r_laws"))
-    par = per_iso.select(F.col("iso").alias("_p_iso"), F.col("_laws").alias("_p_laws"))
+    # One row per member country: bounded by the number of countries.
+    rep = F.broadcast(per_iso.select(F.col("iso").alias("_r_iso"), F.col("_laws").alias("_r_laws")))
+    par = F.broadcast(per_iso.select(F.col("iso").alias("_p_iso"), F.col("_laws").alias("_p_laws")))
     joined = rows.join(rep, rows["reporter_iso"] == rep["_r_iso"], "left").join(
         par, rows["partner_iso"] == par["_p_iso"], "left"
     )

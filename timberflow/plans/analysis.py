@@ -87,7 +87,8 @@ def gravity_policy_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     due diligence). Exporter-year and importer-year effects absorb everything
     that varies by country and year.
     """
-    since = read_table(spark, data_dir, "law_members").groupBy("iso").agg(F.min("year").alias("_since"))
+    # One row per member country: bounded by the number of countries.
+    since = F.broadcast(read_table(spark, data_dir, "law_members").groupBy("iso").agg(F.min("year").alias("_since")))
     flows = _rough_wood(spark, data_dir).groupBy("period", "exporter_iso", "importer_iso").agg(
         F.coalesce(F.sum("primary_value_imp"), F.lit(0.0)).alias("value")
     )

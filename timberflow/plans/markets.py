@@ -56,7 +56,10 @@ def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bloc_aggregate_imports(spark: SparkSession, data_dir: str, bloc_law: str = "concordia_timber") -> DataFrame:
     """The bloc's imports from outside partners, as if it were one reporter."""
-    members = read_table(spark, data_dir, "law_members").where(F.col("law") == bloc_law).select("iso").distinct()
+    # Member countries of one bloc: bounded by the number of countries.
+    members = F.broadcast(
+        read_table(spark, data_dir, "law_members").where(F.col("law") == bloc_law).select("iso").distinct()
+    )
     rows = (
         cleaned(spark, data_dir, REGULATED, ("M",))
         .join(members.withColumnRenamed("iso", "reporter_iso"), "reporter_iso", "left_semi")
@@ -70,7 +73,8 @@ def bloc_aggregate_imports(spark: SparkSession, data_dir: str, bloc_law: str = "
 
 
 def _first_law_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "law_members").groupBy("iso").agg(F.min("year").alias("_since"))
+    """First year any law is in force, per member country: one row per country, broadcast."""
+    return F.broadcast(read_table(spark, data_dir, "law_members").groupBy("iso").agg(F.min("year").alias("_since")))
 
 
 def diversion_by_market_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,7 +139,8 @@ def stacked_did_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     stacked = panel_table(spark, data_dir, REGULATED).withColumn("treated", F.lit(1)).unionByName(
         panel_table(spark, data_dir, PLACEBO).withColumn("treated", F.lit(0))
     )
-    joined = stacked.join(first, "reporter_iso", "left")
+    # One row per reporter under a law: bounded by the number of countries.
+    joined = stacked.join(F.broadcast(first), "reporter_iso", "left")
     post = F.when(
         F.col("first_year").isNotNull() & (period_int(F.col("period")) >= F.col("first_year")), 1
     ).otherwise(0)
@@ -160,7 +161,7 @@ def pre_post_policy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     membership = sc.select("due_diligence_policy", "reporter_iso", F.col("code").alias("cmd_code")).distinct()
     rows = trimmed_imports(spark, data_dir).join(membership, ["reporter_iso", "cmd_code"]).join(
-        law_start, "due_diligence_policy"
+        F.broadcast(law_start), "due_diligence_policy"
     )
     phase = F.when(period_int(F.col("period")) < F.col("_y"), "before").otherwise("after")
     agg = rows.groupBy("due_diligence_policy", phase.alias("phase")).agg(
@@ -198,7 +199,7 @@ def scope_trade_share(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = (
         cleaned(spark, data_dir, REGULATED, ("M",))
         .where(F.col("cmd_code").startswith("44"))
-        .join(reporters, "reporter_iso", "left_semi")
+        .join(F.broadcast(reporters), "reporter_iso", "left_semi")
         .join(covered, ["reporter_iso", "cmd_code"], "left")
     )
     agg = rows.groupBy("reporter_iso", "period").agg(
@@ -247,7 +248,8 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     for m in cleaning.MEASURES:
         rule = F.col(m).isNull() | F.col(f"_cut_{m}").isNull() | (F.col(m) > F.col(f"_cut_{m}"))
         keep = rule if keep is None else keep & rule
-    trimmed = distinct.join(wide, "extract", "left").where(keep).groupBy("extract").agg(
+    # One row per extract: broadcast, or each extract's rows would meet in one task.
+    trimmed = distinct.join(F.broadcast(wide), "extract", "left").where(keep).groupBy("extract").agg(
         F.count(F.lit(1)).alias("_trimmed")
     )
     totals = reports.groupBy("extract").agg(F.count(F.lit(1)).alias("_total"))
