@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same, duck
-from timberflow.plans import extracts, extracts_sql, markets, markets_sql, panels, panels_sql
+from timberflow.plans import analysis, analysis_sql, extracts, extracts_sql, markets, markets_sql, panels, panels_sql
 from timberflow.plans import scopes, scopes_sql, trade, trade_sql
 
 CASES = [
@@ -72,6 +72,7 @@ CASES = [
     ("mirror_flows_latest", extracts.mirror_flows_latest, extracts_sql.MIRROR_FLOWS_LATEST_SQL),
     ("revision_effect_on_index", extracts.revision_effect_on_index, extracts_sql.REVISION_EFFECT_ON_INDEX_SQL),
     ("leaf_items", extracts.leaf_items, extracts_sql.LEAF_ITEMS_SQL),
+    ("trade_components", analysis.trade_components, analysis_sql.TRADE_COMPONENTS_SQL),
     ("forestry_coverage_check", extracts.forestry_coverage_check, extracts_sql.FORESTRY_COVERAGE_CHECK_SQL),
     ("forestry_by_element", extracts.forestry_by_element, extracts_sql.FORESTRY_BY_ELEMENT_SQL),
     ("apparent_consumption", extracts.apparent_consumption, extracts_sql.APPARENT_CONSUMPTION_SQL),
