@@ -73,6 +73,7 @@ CASES = [
     ("revision_effect_on_index", extracts.revision_effect_on_index, extracts_sql.REVISION_EFFECT_ON_INDEX_SQL),
     ("leaf_items", extracts.leaf_items, extracts_sql.LEAF_ITEMS_SQL),
     ("trade_components", analysis.trade_components, analysis_sql.TRADE_COMPONENTS_SQL),
+    ("trade_network_rank", analysis.trade_network_rank, analysis_sql.TRADE_NETWORK_RANK_SQL),
     ("forestry_coverage_check", extracts.forestry_coverage_check, extracts_sql.FORESTRY_COVERAGE_CHECK_SQL),
     ("forestry_by_element", extracts.forestry_by_element, extracts_sql.FORESTRY_BY_ELEMENT_SQL),
     ("apparent_consumption", extracts.apparent_consumption, extracts_sql.APPARENT_CONSUMPTION_SQL),
