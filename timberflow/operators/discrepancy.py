@@ -26,7 +26,7 @@ def score(on_zero: str = "nan") -> Column:
     return normalized_difference(F.col("primary_value_exp"), F.col("primary_value_imp"), on_zero)
 
 
-def index_order(on_zero: str = "nan") -> list[Column]:
+def index_order() -> list[Column]:
     """Descending index with NaN first (nulls last), ties by exporter."""
     return [F.desc_nulls_last("discrepancies_index"), F.asc("exporter_iso")]
 

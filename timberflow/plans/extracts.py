@@ -27,8 +27,8 @@ def quarantine_invalid_reports(spark: SparkSession, data_dir: str, out_dir: str
     """Write valid reports and the quarantine separately; return the quarantine."""
     out = out_dir or job_dir(spark, "quarantine_invalid_reports")
     valid, quarantined = revisions.split_quarantine(read_reports(spark, data_dir))
-    valid.write.mode("overwrite").parquet(f"{out}/valid")
-    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
+    valid.write.parquet(f"{out}/valid")
+    quarantined.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 

@@ -75,8 +75,8 @@ def _panel_job(spark: SparkSession, data_dir: str, extract: str, out: str, profi
     sinks.write_csv(final.orderBy(*policy.PANEL_ORDER), f"{out}/panel")
     written = sinks.read_csv(spark, f"{out}/panel", schemas.PANEL)
     if profile:
-        profile_columns(clean).write.mode("overwrite").parquet(f"{out}/profile_cleaned")
-        profile_columns(written).write.mode("overwrite").parquet(f"{out}/profile_panel")
+        profile_columns(clean).write.parquet(f"{out}/profile_cleaned")
+        profile_columns(written).write.parquet(f"{out}/profile_panel")
     return written
 
 

@@ -9,6 +9,7 @@ reported as blocked, together with every target that depends on them.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,14 +48,19 @@ def _done_path(out: str, target: str) -> str:
 
 def _read_done(spark: SparkSession, path: str) -> int | None:
     try:
-        row = spark.read.schema("rows long").json(path).first()
+        row = spark.read.schema("rows long, attempt string").json(path).first()
     except Exception:
         return None
     return None if row is None else int(row["rows"])
 
 
 def refresh_all(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Run all targets into ``out_dir``; one row per target with status and row count."""
+    """Run all targets into ``out_dir``; one row per target with status and row count.
+
+    Each attempt of a target writes into a fresh folder under the target's
+    folder; the completion record names the attempt that finished, so a stop
+    mid-write leaves an unreferenced attempt and nothing is ever deleted.
+    """
     status: dict[str, tuple[str, int | None]] = {}
     for name, job, deps in TARGETS:
         if any(status[d][0] != "written" for d in deps):
@@ -64,14 +70,14 @@ def refresh_all(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
         if done is not None:
             status[name] = ("written", done)
             continue
-        folder = f"{out_dir}/{name.replace(':', '__')}"
+        attempt = f"{out_dir}/{name.replace(':', '__')}/attempt-{uuid.uuid4().hex}"
         try:
-            table = job(spark, data_dir, folder)
+            table = job(spark, data_dir, attempt)
         except CoverageError:
             status[name] = ("blocked", None)
             continue
         rows = table.count()
-        spark.createDataFrame([(rows,)], "rows long").coalesce(1).write.mode("overwrite").json(
+        spark.createDataFrame([(rows, attempt)], "rows long, attempt string").coalesce(1).write.json(
             _done_path(out_dir, name)
         )
         status[name] = ("written", rows)

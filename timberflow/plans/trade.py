@@ -61,7 +61,7 @@ def mirror_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out = out_dir or job_dir(spark, "mirror_flows")
     sinks.write_csv(mirror_table(spark, data_dir), f"{out}/mirror")
     written = sinks.read_csv(spark, f"{out}/mirror", schemas.MIRROR)
-    profile_columns(written).write.mode("overwrite").parquet(f"{out}/profile")
+    profile_columns(written).write.parquet(f"{out}/profile")
     return written
 
 

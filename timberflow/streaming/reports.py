@@ -9,6 +9,8 @@ written idempotently, so nothing is counted twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +66,8 @@ def late_arrivals(spark: SparkSession, landing_dir: str, work_dir: str, files_pe
     out = f"{work_dir}/result"
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/{epoch:012d}")
+        # A replayed epoch writes a second, identical attempt beside the first.
+        batch.write.parquet(f"{out}/{epoch:012d}-{uuid.uuid4().hex}")
 
     query = (
         counts.writeStream.outputMode("complete")
