@@ -72,3 +72,18 @@ def test_landed_batches_with_drifting_types(spark, tmp_path):
         coverage.observed_values(table, (("period", "period"), ("product", "cmdCode"))), requested
     )
     assert sorted(tuple(r) for r in report.collect()) == [("period", "2021", "missing"), ("period", "2022", "unexpected")]
+
+
+def test_landed_semicolon_csv_batches(spark, tmp_path):
+    landing = tmp_path / "forestry"
+    landing.mkdir()
+    header = "area_code_iso3;area;element;item_code;item;year;unit;value;extra\n"
+    # Made-up statistics for the test; one batch has integer values, one fractional.
+    (landing / "a.csv").write_text(header + 'AAA;"Area; one";Production;0101;Oak panels;2001;m3;12;x\n')
+    (landing / "b.csv").write_text(header + "BBB;Area two;Export quantity;0102;Birch chips;2002;m3;3.5;y\n")
+    table = read_landed(spark, str(landing), schemas.FORESTRY_EXTRACT, "csv", sep=";")
+    got = sorted(tuple(r) for r in table.collect())
+    assert got == [
+        ("AAA", "Area; one", "Production", "0101", "Oak panels", "2001", "m3", 12.0),
+        ("BBB", "Area two", "Export quantity", "0102", "Birch chips", "2002", "m3", 3.5),
+    ]
