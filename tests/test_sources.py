@@ -87,3 +87,13 @@ def test_landed_semicolon_csv_batches(spark, tmp_path):
         ("AAA", "Area; one", "Production", "0101", "Oak panels", "2001", "m3", 12.0),
         ("BBB", "Area two", "Export quantity", "0102", "Birch chips", "2002", "m3", 3.5),
     ]
+
+
+def test_land_trade_extract_reruns_without_duplicates(spark, data_root, tmp_path):
+    from timberflow.plans import extracts
+
+    folder = f"{data_root}/sf0.01"
+    out = str(tmp_path / "landed")
+    first = extracts.land_trade_extract(spark, folder, out_dir=out)
+    again = extracts.land_trade_extract(spark, folder, out_dir=out)
+    assert first.count() == again.count() == extracts.consolidated_extract(spark, folder, "due_diligence").count()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from timberflow.operators import revisions
+from timberflow.storage import path_exists
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -34,13 +35,8 @@ class CuratedReports:
         self.root = root.rstrip("/")
         self.ledger_path = f"{self.root}/ledger"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
     def ledger(self) -> DataFrame:
-        if not self._exists(self.ledger_path):
+        if not path_exists(self.spark, self.ledger_path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
 

@@ -10,7 +10,7 @@ from timberflow.plans.inputs import PLACEBO, REGULATED, scope_for
 from timberflow.sources import schemas, sinks
 from timberflow.sources.landing import conform
 from timberflow.sources.tables import read_reports, read_table
-from timberflow.storage import job_dir
+from timberflow.storage import completed_or_fresh, job_dir
 
 TRADE_FLOWS = ("X", "M")
 
@@ -85,13 +85,16 @@ def land_trade_extract(
     """Consolidate an extract and write it as gzip Parquet only when its coverage is exact.
 
     Raises :class:`timberflow.sources.sinks.CoverageError` with the report
-    otherwise. The write replaces the whole target, so a rerun after a stop
-    yields the same table and never appends a batch twice.
+    otherwise. The extract is written in one job: a rerun into the same folder
+    returns a finished earlier write as it is, and after a stop mid-write it
+    writes the whole table again beside the unfinished folder, so no batch is
+    ever appended twice.
     """
     out = out_dir or job_dir(spark, f"land_trade_extract/{extract}")
-    target = f"{out}/extract"
-    table = consolidated_extract(spark, data_dir, extract)
-    sinks.write_gated(trade_coverage(spark, data_dir, extract), lambda: sinks.write_parquet_gzip(table, target))
+    done, target = completed_or_fresh(spark, f"{out}/extract")
+    if not done:
+        table = consolidated_extract(spark, data_dir, extract)
+        sinks.write_gated(trade_coverage(spark, data_dir, extract), lambda: sinks.write_parquet_gzip(table, target))
     return spark.read.schema(schemas.TRADE_RAW).parquet(target)
 
 
@@ -164,7 +167,9 @@ def land_forestry_extract(
     unexpected item codes if ``fail``, else returns the unwritten table.
     """
     out = out_dir or job_dir(spark, "land_forestry_extract")
-    target = f"{out}/extract"
+    done, target = completed_or_fresh(spark, f"{out}/extract")
+    if done:
+        return sinks.read_csv(spark, target, schemas.FORESTRY_EXTRACT, sep=";")
     stats = read_table(spark, data_dir, "forestry_stats")
     report = forestry.item_coverage(stats, read_table(spark, data_dir, "forestry_params"))
     table = conform(stats, schemas.FORESTRY_EXTRACT)

@@ -37,3 +37,24 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark).rstrip('/')}/jobs/{job}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def completed_or_fresh(spark: SparkSession, path: str) -> tuple[bool, str]:
+    """(True, path) when a finished write sits at ``path``; else (False, a folder to write).
+
+    A finished write has Spark's ``_SUCCESS`` marker. A folder left by a
+    stopped write is kept as it is and a fresh sibling folder is returned, so
+    nothing is deleted.
+    """
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return True, path
+    if not path_exists(spark, path):
+        return False, path
+    return False, f"{path}-{uuid.uuid4().hex}"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from timberflow.functions.exprs import period_int
 from timberflow.operators import cleaning, discrepancy, mirror, revisions
 from timberflow.sources import schemas
+from timberflow.storage import path_exists
 
 LATE_AFTER_YEARS = 3
 
@@ -105,11 +106,6 @@ class MirrorMaintainer:
         self.mirror = f"{work_dir}/mirror"
         self.index = f"{work_dir}/index"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
     def merge(self, batch: DataFrame, epoch: int) -> None:
         incoming = batch.where(F.col("extract") == self.extract)
         # Periods are years: a bounded list, used for partition pruning.
@@ -117,7 +113,7 @@ class MirrorMaintainer:
         if not periods:
             return
         fresh = incoming.select(*revisions.LATEST_COLUMNS)
-        if self._exists(self.state):
+        if path_exists(self.spark, self.state):
             prior = self.spark.read.schema(_state_schema()).parquet(self.state).where(F.col("period").isin(periods))
             fresh = prior.select(*revisions.LATEST_COLUMNS).unionByName(fresh)
         current = revisions.latest_revisions(fresh).checkpoint()
