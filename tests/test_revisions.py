@@ -63,3 +63,10 @@ def test_quarantine_reasons(spark):
         ["null_key", "bad_period", "bad_flow", "bad_product", "negative_measure", "period_mismatch"]
     )
     assert valid.count() == 1
+
+
+def test_curated_table_with_compaction(spark, tmp_path):
+    reports = reports_df(spark, _rows())
+    store = CuratedReports(spark, str(tmp_path / "compacting"), compact_every=1)
+    result = sorted(store.merge_all(reports, waves=3).collect())
+    assert result == sorted(revisions.latest_revisions(reports).select(*revisions.LATEST_COLUMNS).collect())
