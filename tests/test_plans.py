@@ -39,3 +39,14 @@ def test_mirror_join_shuffles_both_sides_once(spark, folder):
     plan = _plan(trade.mirror_table(spark, folder))
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
     assert "FullOuter" in plan
+
+
+def test_mirror_sides_are_shuffled_once_each(spark, folder):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(trade.mirror_table(spark, folder))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [line for line in plan.splitlines() if line.strip().startswith("(") and "Exchange" in line]
+    assert len(exchanges) == 2, exchanges
+    assert "SortMergeJoin" in plan
