@@ -28,6 +28,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 EMPTY = frozenset("area base col embed hr img input link meta param source track wbr br".split())
 #: Elements that close an open one of the same kind.
 CLOSING = frozenset("p li dt dd tr td th option".split())
+#: Elements of running text, too small to be a template's slot.
+TEXT_TAGS = "p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre figure figcaption table thead tbody tr td th"
 #: Elements, and words of class, id and role, of parts that are never main text.
 ASIDE_TAGS = frozenset("head nav header footer aside form button select dialog menu iframe".split())
 ASIDE_WORDS = frozenset(
@@ -123,7 +125,8 @@ def main_slots(paths: DataFrame) -> DataFrame:
     sizes = by_path.groupBy("host").agg(F.max("pages").alias("all_pages"), F.sum("chars").alias("all_chars"))
     template = classes.join(sizes, "host").where("2 * pages >= all_pages").select("host", "all_chars", F.explode("members").alias("path"))
     # The innermost template element with most of the text.
-    inner = template.join(held, ["host", "path"]).where("2 * held > all_chars")
+    tag = F.split(F.element_at(F.split("path", "/"), -1), r"\.")[0]
+    inner = template.join(held, ["host", "path"]).where("2 * held > all_chars").where(~tag.isin(TEXT_TAGS.split()))
     return inner.groupBy("host").agg(F.max_by("path", F.struct(F.size(F.split("path", "/")), "path")).alias("slot"))
 
 
