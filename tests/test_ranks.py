@@ -65,3 +65,11 @@ def test_result_independent_of_partitioning(spark):
     a = sorted(rank_select(df.repartition(1), ["g"], "v", lower_median()).collect())
     b = sorted(rank_select(df.repartition(9, "v"), ["g"], "v", lower_median()).collect())
     assert a == b
+
+
+@pytest.mark.parametrize("distinct", [1, 2])
+def test_heavily_tied_column(spark, distinct):
+    """The rows exceed the window limit, yet no value can be bracketed away."""
+    df = spark.range(4000).select((F.col("id") % distinct).cast("double").alias("v"))
+    got = rank_select(df, [], "v", lower_median(), max_window_rows=100).first()
+    assert (got.n, got.v) == (4000, 0.0)

@@ -7,6 +7,7 @@ import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from timberflow.operators import coverage
 from timberflow.sources import schemas, sinks
@@ -45,12 +46,30 @@ def test_gated_write_refuses_on_gaps(spark, tmp_path):
     report = spark.createDataFrame([("period", "2021", "missing")], "dimension string, value string, status string")
     written = []
     with pytest.raises(sinks.CoverageError) as err:
-        sinks.write_gated(report, lambda: written.append(True))
-    assert not written and err.value.report == [("period", "2021", "missing")]
-    sinks.write_gated(report.limit(0), lambda: written.append(True))
+        sinks.write_gated(report, lambda: written.append(True), str(tmp_path / "gaps"))
+    assert not written and err.value.count == 1
+    assert spark.read.parquet(err.value.path).collect() == report.collect()
+    sinks.write_gated(report.limit(0), lambda: written.append(True), str(tmp_path / "none"))
     assert written == [True]
 
 
+def test_whole_report_is_written(spark, tmp_path):
+    gaps = spark.range(2500).selectExpr("'product' as dimension", "string(id) as value", "'missing' as status")
+    with pytest.raises(sinks.CoverageError) as err:
+        sinks.write_gated(gaps, lambda: None, str(tmp_path / "gaps"))
+    assert err.value.count == 2500 == spark.read.parquet(err.value.path).count()
+
+
+def test_parquet_batches_are_read_by_their_own_types(spark, tmp_path):
+    """The values are made up: whole weights in one batch, fractions in the next, none in the third."""
+    landing = str(tmp_path / "landing")
+    for weight, kind in (("5", "int"), ("2.5", "double")):
+        spark.sql(f"select '060110' as cmdCode, cast({weight} as {kind}) as netWgt").write.mode("append").parquet(landing)
+    spark.sql("select '440311' as cmdCode, 1 as netWgt limit 0").write.mode("append").parquet(landing)
+    table = read_landed(spark, landing, StructType().add("cmdCode", "string").add("netWgt", "double"), "parquet")
+    assert sorted(map(tuple, table.collect())) == [("060110", 2.5), ("060110", 5.0)]
+
+
 def test_landed_batches_with_drifting_types(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -23,9 +23,21 @@ def test_unfinished_folder_is_left_alone(spark, tmp_path):
     assert not done and where != str(target) and (target / "part-0").exists()
 
 
-def test_gap_report_travels_with_the_error(spark, data_root):
+def test_finished_rerun_is_found(spark, tmp_path):
+    """After a stopped write the next one goes beside it, and later runs find that one."""
+    target = str(tmp_path / "table")
+    (tmp_path / "table").mkdir()
+    done, second = completed_or_fresh(spark, target)
+    assert not done
+    spark.range(3).write.parquet(second)
+    found, where = completed_or_fresh(spark, target)
+    assert found and where.endswith(second)
+
+
+def test_error_names_the_gap_report(spark, data_root):
     with pytest.raises(CoverageError) as err:
         extracts.land_trade_extract(spark, f"{data_root}/sf0.001")
-    report = err.value.report
-    assert report and {r[2] for r in report} <= {"missing", "unexpected"}
-    assert {r[0] for r in report} <= {"period", "product", "flow"}
+    report = spark.read.parquet(err.value.path).collect()
+    assert len(report) == err.value.count
+    assert {r.status for r in report} <= {"missing", "unexpected"}
+    assert {r.dimension for r in report} <= {"period", "product", "flow"}

@@ -63,3 +63,16 @@ def test_streaming_mirror_matches_batch_latest(spark, tmp_path):
     assert sorted(result.collect()) == sorted(expected.collect())
     index = {r[0]: r[1] for r in streams.MirrorMaintainer(spark, work).index_table().collect()}
     assert index["BRA"] == (290 - 300) / (290 + 300)
+
+
+def test_period_emptied_by_a_revision_disappears(spark, tmp_path):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    sale = ("2015", "BRA", "X", "DEU", "440311", 10, 100)
+    _land(spark, [report(*sale), report("2016", "GHA", "X", "FRA", "440320", 1, 5)], landing)
+    assert streams.streaming_mirror_flows(spark, landing, work).count() == 2
+    # The new version names the same country on both sides, which cleaning leaves out.
+    same = report(*sale, names={"BRA": "Brazil", "DEU": "Brazil"}, landed_at=dt.datetime(2021, 6, 1))
+    _land(spark, [same], landing)
+    left = streams.streaming_mirror_flows(spark, landing, work).collect()
+    assert [r.period for r in left] == ["2016"]
+    assert {r[0] for r in streams.MirrorMaintainer(spark, work).index_table().collect()} == {"GHA"}

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
-
 _CAMEL_BOUNDARY = re.compile(r"([a-z])([A-Z])")
 
 
@@ -17,13 +15,3 @@ def snake_name(name: str) -> str:
     idempotent on its own output.
     """
     return _CAMEL_BOUNDARY.sub(r"\1_\2", name).replace(" ", "_").lower()
-
-
-def snake_columns(names: list[str]) -> dict[str, str]:
-    """Rename map from raw names to snake-case names."""
-    return {name: snake_name(name) for name in names}
-
-
-def normalize_columns(df: DataFrame) -> DataFrame:
-    """Rename every column of ``df`` to its snake-case name."""
-    return df.toDF(*[snake_name(c) for c in df.columns])

@@ -9,8 +9,9 @@ all rows.
 
 ``rank_select`` brackets the wanted position with a distributed quantile
 sketch, counts exactly how many values fall below and inside the bracket,
-and repeats on the bracket until every group's bracket is small. Only then
-are the bracketed rows ordered by a window, one small partition per group.
+and repeats on the bracket until every group's bracket is small or holds few
+distinct values. Only then are the distinct bracketed values ordered by a
+window with their counts, one small partition per group.
 The driver only ever receives one number per round; the per-group state
 (one row per group) is cached, and checkpointed while it is refined.
 """
@@ -41,7 +42,6 @@ def rank_select(
     max_window_rows: int = 200_000,
     buckets: int = 64,
     accuracy: int = 10_000,
-    max_rounds: int = 12,
     max_broadcast_groups: int = 10_000,
 ) -> DataFrame:
     """Per group of ``keys``: ``n`` non-null values and the value at ``position(n)``.
@@ -101,7 +101,8 @@ def rank_select(
         )
 
     probs = [i / buckets for i in range(buckets + 1)]
-    for _ in range(max_rounds):
+    # Each round makes a bracket smaller or marks it as stuck, so the rounds end.
+    while True:
         pending = needs_refining(state)
         if pending.limit(1).count() == 0:
             break
@@ -145,12 +146,12 @@ def rank_select(
     single = (F.col("_lo").isNotNull()) & (F.col("_lo") == F.col("_hi"))
     direct = state.where(single).select(*keys, F.col("_lo").alias("_value"))
     ranged = state.where(~single).select(*keys, "_k", "_lo", "_hi", "_below")
-    window = Window.partitionBy(*keys).orderBy(_V)
+    # Repeated values are counted first, so a heavily tied group is a few rows here.
+    tied = nonnull.join(per_group(ranged), keys).where(_in_range("_lo", "_hi")).groupBy(*keys, "_k", "_below", _V).count()
+    window = Window.partitionBy(*keys).orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     picked = (
-        nonnull.join(per_group(ranged), keys)
-        .where(_in_range("_lo", "_hi"))
-        .withColumn("_rn", F.row_number().over(window))
-        .where(F.col("_below") + F.col("_rn") - 1 == F.col("_k"))
+        tied.withColumn("_upto", F.col("_below") + F.sum("count").over(window))
+        .where((F.col("_upto") > F.col("_k")) & (F.col("_upto") - F.col("count") <= F.col("_k")))
         .select(*keys, F.col(_V).alias("_value"))
     )
     result = counts.join(direct.unionByName(picked), keys, "left").select(

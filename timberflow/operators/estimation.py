@@ -107,7 +107,7 @@ def _ppml_group(pdf: pd.DataFrame, beta: float, inner: int = 2000, tol: float =
             break
         d = d[keep]
     if d.empty:
-        return pd.DataFrame({"g": [0.0], "h": [0.0], "n": [0]})
+        return pd.DataFrame({"g": [0.0], "h": [0.0], "n": [0], "settled": [True]})
     y = d["y"].to_numpy(float)
     x = d["x"].to_numpy(float)
     a_codes, a_idx = np.unique(d["a"].to_numpy(), return_inverse=True)
@@ -117,12 +117,14 @@ def _ppml_group(pdf: pd.DataFrame, beta: float, inner: int = 2000, tol: float =
     ea = np.zeros(len(a_codes))
     eb = np.zeros(len(b_codes))
     base = beta * x
+    effects_settled = slopes_settled = False
     for _ in range(inner):
         ea_new = np.log(sy_a / np.bincount(a_idx, np.exp(base + eb[b_idx]), len(a_codes)))
         eb_new = np.log(sy_b / np.bincount(b_idx, np.exp(base + ea_new[a_idx]), len(b_codes)))
         change = max(np.abs(ea_new - ea).max(), np.abs(eb_new - eb).max())
         ea, eb = ea_new, eb_new
         if change < tol:
+            effects_settled = True
             break
     mu = np.exp(base + ea[a_idx] + eb[b_idx])
     xt = x.copy()
@@ -131,8 +133,12 @@ def _ppml_group(pdf: pd.DataFrame, beta: float, inner: int = 2000, tol: float =
         for idx, size in ((a_idx, len(a_codes)), (b_idx, len(b_codes))):
             xt = xt - (np.bincount(idx, mu * xt, size) / np.bincount(idx, mu, size))[idx]
         if np.abs(xt - prev).max() < tol:
+            slopes_settled = True
             break
-    return pd.DataFrame({"g": [float(np.sum(x * (y - mu)))], "h": [float(np.sum(mu * xt * xt))], "n": [len(d)]})
+    return pd.DataFrame({
+        "g": [float(np.sum(x * (y - mu)))], "h": [float(np.sum(mu * xt * xt))], "n": [len(d)],
+        "settled": [effects_settled and slopes_settled],
+    })
 
 
 def poisson_two_way(
@@ -158,14 +164,15 @@ def poisson_two_way(
     for iterations in range(1, max_iterations + 1):
         current = beta
         parts = data.groupBy("blk").applyInPandas(
-            lambda pdf: _ppml_group(pdf, current), "g double, h double, n long"
-        ).agg(F.sum("g").alias("g"), F.sum("h").alias("h"), F.sum("n").alias("n")).first()
+            lambda pdf: _ppml_group(pdf, current), "g double, h double, n long, settled boolean"
+        ).agg(F.sum("g").alias("g"), F.sum("h").alias("h"), F.sum("n").alias("n"), F.bool_and("settled").alias("settled")).first()
         n = int(parts["n"] or 0)
         if not parts["h"]:
             return {"beta": None, "iterations": iterations, "converged": False, "n": n}
         delta = parts["g"] / parts["h"]
         beta += delta
         if abs(delta) < tol * max(1.0, abs(beta)):
-            converged = True
+            # Without settled fixed effects the score is not that of the model.
+            converged = bool(parts["settled"])
             break
     return {"beta": beta, "iterations": iterations, "converged": converged, "n": n}

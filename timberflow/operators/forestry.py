@@ -107,8 +107,8 @@ def reconcile_exports(stats: DataFrame, customs_exports: DataFrame) -> DataFrame
 
     Both sides are summed per country, year and product class; ``customs_exports``
     holds cleaned export records (reporter_iso, period, cmd_code, net_wgt).
-    One row per forestry key with an export quantity, customs weight null when
-    the country reported no such exports; kg_per_m3 is null unless both are
+    One row per key of either side, the other side's value null when it has no
+    such exports; kg_per_m3 is null unless both are
     positive.
     """
     wide = by_element(stats).where(F.col("area_iso").isNotNull())
@@ -125,7 +125,7 @@ def reconcile_exports(stats: DataFrame, customs_exports: DataFrame) -> DataFrame
         .groupBy(F.col("reporter_iso").alias("iso"), F.col("period").alias("year"), "product_class")
         .agg(F.sum("net_wgt").alias("customs_export_wgt"))
     )
-    both = forestry.join(customs, ["iso", "year", "product_class"], "left")
+    both = forestry.join(customs, ["iso", "year", "product_class"], "full")
     ratio = F.when(
         (F.col("forestry_export_qty") > 0) & (F.col("customs_export_wgt") > 0),
         F.col("customs_export_wgt") / F.col("forestry_export_qty"),

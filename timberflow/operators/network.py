@@ -17,7 +17,7 @@ from timberflow.storage import shared_dir
 DAMPING = 0.85
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Per period, label every node with the smallest ISO of its component.
 
     Min-label propagation over the undirected edge list: each round every node
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
         edges.select("period", F.col("dst").alias("a"), F.col("src").alias("b"))
     ).distinct().checkpoint()
     labels = und.select("period", F.col("a").alias("iso")).distinct().withColumn("component", F.col("iso")).checkpoint()
-    for _ in range(max_iterations):
+    while True:
         offered = und.join(labels.select("period", F.col("iso").alias("b"), F.col("component").alias("_l")), ["period", "b"])
         best = offered.groupBy("period", F.col("a").alias("iso")).agg(F.min("_l").alias("_best"))
         updated = labels.join(best, ["period", "iso"], "left").select(

@@ -2,8 +2,7 @@
 
 Adds the parent heading of each product and a 0/1 flag for reports that fall
 under a law. The scope table is a dimension bounded by countries x products,
-so the joins broadcast it when it is small and shuffle otherwise (decided
-at run time by adaptive execution).
+so it is built once and broadcast after counting its rows.
 """
 
 from __future__ import annotations
@@ -12,13 +11,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timberflow.functions.exprs import period_int
+from timberflow.storage import shared_dir
 
 PANEL_ORDER = ("period", "reporter_iso", "partner_iso", "cmd_code", "primary_value")
 
 
+#: Rows of a lookup table that every executor can hold.
+BROADCAST_ROWS = 500_000
+
+
+def lookup_side(lookup: DataFrame) -> DataFrame:
+    """``lookup`` built once, and broadcast if it is counted to be small.
+
+    The planner cannot tell how small a scope table is after the joins that
+    make it, and would shuffle the trade rows on their product instead. Larger
+    lookups are left to its own choice of join.
+    """
+    shared_dir(lookup.sparkSession)
+    built = lookup.checkpoint()
+    return F.broadcast(built) if built.count() <= BROADCAST_ROWS else built
+
+
 def attach_parent(rows: DataFrame, scope: DataFrame) -> DataFrame:
     """Add ``parent_code`` right after ``cmd_code``; null when the product is out of scope."""
-    lookup = scope.select(F.col("code").alias("_code"), "parent_code").distinct()
+    lookup = lookup_side(scope.select(F.col("code").alias("_code"), "parent_code").distinct())
     joined = rows.join(lookup, rows["cmd_code"] == lookup["_code"], "left")
     cols = []
     for c in rows.columns:
@@ -45,14 +61,14 @@ def policy_flag(rows: DataFrame, scope: DataFrame, match: str = "exact", dedupe:
         )
         if dedupe:
             marks = marks.distinct()
-        marks = marks.withColumn("policy", F.lit(1))
+        marks = lookup_side(marks.withColumn("policy", F.lit(1)))
         joined = rows.join(marks, ["reporter_iso", "period", "cmd_code"], "left")
         return joined.select(*rows.columns, F.coalesce("policy", F.lit(0)).cast("int").alias("policy"))
     if match == "since":
         first = scope.groupBy("reporter_iso", F.col("code").alias("cmd_code")).agg(
             F.min("year_implementation").alias("_first")
         )
-        joined = rows.join(first, ["reporter_iso", "cmd_code"], "left")
+        joined = rows.join(lookup_side(first), ["reporter_iso", "cmd_code"], "left")
         flag = F.when(F.col("_first").isNotNull() & (F.col("period") >= F.col("_first")), 1).otherwise(0)
         return joined.select(*rows.columns, flag.cast("int").alias("policy"))
     raise ValueError(f"match must be 'exact' or 'since', not {match!r}")

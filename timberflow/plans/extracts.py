@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timberflow.operators import coverage, forestry, revisions
 from timberflow.plans.inputs import PLACEBO, REGULATED, scope_for
 from timberflow.sources import schemas, sinks
-from timberflow.sources.landing import conform
-from timberflow.sources.tables import read_reports, read_table
+from timberflow.sources.landing import conform, read_forestry_batches, read_landed
+from timberflow.sources.tables import read_reports, read_table, table_path
 from timberflow.storage import completed_or_fresh, job_dir
 
 TRADE_FLOWS = ("X", "M")
+logger = logging.getLogger(__name__)
 
 
 def latest_revision_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +37,7 @@ def quarantine_invalid_reports(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def extract_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    reports = read_table(spark, data_dir, "customs_reports")
+    reports = spark.read.parquet(table_path(data_dir, "customs_reports"))
     width = len(reports.columns)
     return reports.groupBy("extract").agg(F.count(F.lit(1)).alias("rows")).select(
         "extract", "rows", F.lit(width).cast("int").alias("columns"), (F.col("rows") == 0).alias("empty")
@@ -84,8 +88,8 @@ def land_trade_extract(
 ) -> DataFrame:
     """Consolidate an extract and write it as gzip Parquet only when its coverage is exact.
 
-    Raises :class:`timberflow.sources.sinks.CoverageError` with the report
-    otherwise. The extract is written in one job: a rerun into the same folder
+    Raises :class:`timberflow.sources.sinks.CoverageError` otherwise, which
+    names the table of all gaps. The extract is written in one job: a rerun into the same folder
     returns a finished earlier write as it is, and after a stop mid-write it
     writes the whole table again beside the unfinished folder, so no batch is
     ever appended twice.
@@ -94,20 +98,22 @@ def land_trade_extract(
     done, target = completed_or_fresh(spark, f"{out}/extract")
     if not done:
         table = consolidated_extract(spark, data_dir, extract)
-        sinks.write_gated(trade_coverage(spark, data_dir, extract), lambda: sinks.write_parquet_gzip(table, target))
+        sinks.write_gated(trade_coverage(spark, data_dir, extract), lambda: sinks.write_parquet_gzip(table, target), f"{out}/coverage-{uuid4().hex}")
     return spark.read.schema(schemas.TRADE_RAW).parquet(target)
 
 
-def land_trade_extract_or_report(spark: SparkSession, data_dir: str, extract: str = REGULATED) -> DataFrame:
-    """The consolidated extract when its check passes; otherwise the unwritten table.
+def consolidate_trade_batches(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All landed JSON report batches under ``landing_dir`` as one gzip Parquet table of declared types."""
+    out = out_dir or job_dir(spark, "consolidate_trade_batches")
+    sinks.write_parquet_gzip(read_landed(spark, landing_dir, schemas.TRADE_BATCH), f"{out}/reports")
+    return spark.read.schema(schemas.TRADE_BATCH).parquet(f"{out}/reports")
 
-    Use :func:`land_trade_extract` to fail on a coverage gap; this variant
-    lets a caller inspect the table either way.
-    """
-    try:
-        return land_trade_extract(spark, data_dir, extract)
-    except sinks.CoverageError:
-        return consolidated_extract(spark, data_dir, extract)
+
+def consolidate_forestry_batches(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All landed forestry batches under ``landing_dir`` as one semicolon CSV with snake-case columns."""
+    out = out_dir or job_dir(spark, "consolidate_forestry_batches")
+    sinks.write_csv(read_forestry_batches(spark, landing_dir), f"{out}/statistics", sep=";")
+    return sinks.read_csv(spark, f"{out}/statistics", schemas.FORESTRY_STATS, sep=";")
 
 
 def export_semicolon_csv(spark: SparkSession, data_dir: str, extract: str = REGULATED, out_dir: str | None = None) -> DataFrame:
@@ -152,19 +158,14 @@ def apparent_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     return forestry.apparent_consumption(forestry.by_element(read_table(spark, data_dir, "forestry_stats")))
 
 
-def forestry_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats = read_table(spark, data_dir, "forestry_stats")
-    return conform(stats, schemas.FORESTRY_EXTRACT)
-
-
 def land_forestry_extract(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, fail: bool = False
 ) -> DataFrame:
     """All forestry rows, written as semicolon CSV only when the item coverage is exact.
 
-    When the check fails nothing is written; the job raises
-    :class:`timberflow.sources.sinks.CoverageError` with the missing and
-    unexpected item codes if ``fail``, else returns the unwritten table.
+    When the check fails, only the report of missing and unexpected item codes
+    is written. The job then raises :class:`timberflow.sources.sinks.CoverageError`
+    if ``fail``, else logs where the report lies and returns the unwritten table.
     """
     out = out_dir or job_dir(spark, "land_forestry_extract")
     done, target = completed_or_fresh(spark, f"{out}/extract")
@@ -174,10 +175,11 @@ def land_forestry_extract(
     report = forestry.item_coverage(stats, read_table(spark, data_dir, "forestry_params"))
     table = conform(stats, schemas.FORESTRY_EXTRACT)
     try:
-        sinks.write_gated(report, lambda: sinks.write_csv(table, target, sep=";"))
-    except sinks.CoverageError:
+        sinks.write_gated(report, lambda: sinks.write_csv(table, target, sep=";"), f"{out}/coverage-{uuid4().hex}")
+    except sinks.CoverageError as gap:
         if fail:
             raise
+        logger.warning("%s", gap)
         return table
     return sinks.read_csv(spark, target, schemas.FORESTRY_EXTRACT, sep=";")
 

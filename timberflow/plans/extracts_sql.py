@@ -149,11 +149,11 @@ f AS (SELECT area_iso AS iso, year, {_class_case('item', False)} AS product_clas
 c AS (SELECT reporter_iso AS iso, period AS year, {_class_case('cmd_code', True)} AS product_class,
              sum(net_wgt) AS customs_export_wgt
       FROM (SELECT * FROM exp_reg UNION ALL SELECT * FROM exp_pla) GROUP BY ALL)
-SELECT f.iso, f.year, f.product_class, f.forestry_export_qty, c.customs_export_wgt,
+SELECT iso, year, product_class, f.forestry_export_qty, c.customs_export_wgt,
        CASE WHEN f.forestry_export_qty > 0 AND c.customs_export_wgt > 0
             THEN c.customs_export_wgt / f.forestry_export_qty END AS kg_per_m3
-FROM f LEFT JOIN c ON c.iso = f.iso AND c.year = f.year AND c.product_class = f.product_class
-WHERE f.product_class IS NOT NULL AND f.forestry_export_qty IS NOT NULL"""
+FROM (SELECT * FROM f WHERE product_class IS NOT NULL AND forestry_export_qty IS NOT NULL) f
+FULL JOIN (SELECT * FROM c WHERE product_class IS NOT NULL) c USING (iso, year, product_class)"""
 
 REVISION_EFFECT_ON_INDEX_SQL = f"""WITH {clean()},
 {sides()},

@@ -203,8 +203,13 @@ def unit_value_outliers(spark: SparkSession, data_dir: str, factor: float = 5.0)
     )
 
 
-def approx_distinct_partners(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading partners per reporter, year and flow.
+
+    A group has at most one partner for each country code, so counting them
+    exactly costs no more than a sketch and small counts are never off.
+    """
     rows = read_reports(spark, data_dir).where(F.col("partnerISO").isNotNull())
     return rows.groupBy("reporterISO", "period", "flowCode").agg(
-        F.approx_count_distinct("partnerISO", rsd).cast("double").alias("partners")
+        F.count_distinct("partnerISO").cast("double").alias("partners")
     )

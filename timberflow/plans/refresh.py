@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from timberflow.plans import extracts, panels, scopes, trade
 from timberflow.plans.inputs import PLACEBO, REGULATED
 from timberflow.sources.sinks import CoverageError
-from timberflow.storage import job_dir
+from timberflow.storage import finished_folders, job_dir
 
 Job = Callable[[SparkSession, str, str], DataFrame]
 
@@ -47,11 +47,9 @@ def _done_path(out: str, target: str) -> str:
 
 
 def _read_done(spark: SparkSession, path: str) -> int | None:
-    try:
-        row = spark.read.schema("rows long, attempt string").json(path).first()
-    except Exception:
-        return None
-    return None if row is None else int(row["rows"])
+    """Row count of a finished target; records left by a stop have no success marker."""
+    done = finished_folders(spark, f"{path}/*")
+    return int(spark.read.schema("rows long, attempt string").json(done[0]).first()["rows"]) if done else None
 
 
 def refresh_all(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -78,7 +76,7 @@ def refresh_all(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
             continue
         rows = table.count()
         spark.createDataFrame([(rows, attempt)], "rows long, attempt string").coalesce(1).write.json(
-            _done_path(out_dir, name)
+            f"{_done_path(out_dir, name)}/{uuid.uuid4().hex}"
         )
         status[name] = ("written", rows)
     result = [(name, st, rows) for name, (st, rows) in status.items()]

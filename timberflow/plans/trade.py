@@ -11,7 +11,7 @@ from timberflow.operators import cleaning, discrepancy, mirror
 from timberflow.operators.profiling import profile_columns
 from timberflow.plans.inputs import REGULATED, cleaned
 from timberflow.sources import schemas, sinks
-from timberflow.sources.tables import read_reports, read_table
+from timberflow.sources.tables import read_reports, read_table, table_path
 from timberflow.storage import job_dir
 
 
@@ -19,7 +19,7 @@ def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw to snake-case column names of the customs and forestry tables."""
     rows = []
     for table in ("customs_reports", "forestry_stats"):
-        for raw in read_table(spark, data_dir, table).columns:
+        for raw in spark.read.parquet(table_path(data_dir, table)).columns:
             rows.append((table, raw, snake_name(raw)))
     return spark.createDataFrame(rows, "table_name string, raw_name string, snake_name string")
 

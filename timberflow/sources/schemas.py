@@ -80,6 +80,11 @@ SCOPE = _struct(
     ("parent_code", S),
 )
 
+TRADE_BATCH = _struct(
+    ("extract", S), ("batch", S), ("period", S), ("reporterISO", S), ("reporterDesc", S), ("flowCode", S),
+    ("partnerISO", S), ("partnerDesc", S), ("cmdCode", S), ("netWgt", D), ("primaryValue", D),
+)
+
 CLEAN_TRADE = _struct(
     ("period", S), ("reporter_iso", S), ("reporter_desc", S), ("flow_code", S),
     ("partner_iso", S), ("partner_desc", S), ("cmd_code", S), ("net_wgt", D),

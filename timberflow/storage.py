@@ -46,15 +46,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob ``pattern`` that hold Spark's success marker, by name."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p) or []
+    return sorted(f.getPath().getParent().toString() for f in found)
+
+
 def completed_or_fresh(spark: SparkSession, path: str) -> tuple[bool, str]:
-    """(True, path) when a finished write sits at ``path``; else (False, a folder to write).
+    """(True, folder) of the first finished write for ``path``; else (False, a folder to write).
 
     A finished write has Spark's ``_SUCCESS`` marker. A folder left by a
-    stopped write is kept as it is and a fresh sibling folder is returned, so
-    nothing is deleted.
+    stopped write is kept as it is and the next write goes to a fresh sibling
+    ``<path>-<id>``, which later calls find. Nothing is deleted.
     """
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        return True, path
-    if not path_exists(spark, path):
-        return False, path
-    return False, f"{path}-{uuid.uuid4().hex}"
+    if done := finished_folders(spark, f"{path}{{,-*}}"):
+        return True, done[0]
+    return False, f"{path}-{uuid.uuid4().hex}" if path_exists(spark, path) else path

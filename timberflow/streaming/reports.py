@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from timberflow.functions.exprs import period_int
 from timberflow.operators import cleaning, discrepancy, mirror, revisions
@@ -81,9 +82,10 @@ def late_arrivals(spark: SparkSession, landing_dir: str, work_dir: str, files_pe
     return _latest_epoch(spark, out)
 
 
-def _state_schema():
-    from pyspark.sql import types as T
+MARKER = T.StructField("marker", T.BooleanType())
+
 
+def _state_schema():
     by_name = {f.name: f for f in schemas.CUSTOMS_REPORTS.fields}
     return T.StructType([by_name[c] for c in revisions.LATEST_COLUMNS])
 
@@ -122,8 +124,11 @@ class MirrorMaintainer:
             .partitionBy("period").parquet(self.state)
         )
         flows = mirror.mirror_flows_co_partitioned(cleaning.filter_trade(current))
+        # A period that a revision empties has a partition to replace too: each
+        # touched period gets a marker row, which readers skip.
+        touched = self.spark.createDataFrame([(p, True) for p in periods], "period string, marker boolean")
         (
-            flows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            flows.unionByName(touched, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("period").parquet(self.mirror)
         )
         # Index state: per exporter and period, the sum and count of scores and
@@ -135,17 +140,19 @@ class MirrorMaintainer:
             F.count_if(F.isnan("_s")).alias("nan_count"),
         )
         (
-            partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            partial.unionByName(touched, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("period").parquet(self.index)
         )
+
     def mirror_table(self) -> DataFrame:
-        return self.spark.read.schema(schemas.MIRROR).parquet(self.mirror).select(*mirror.MIRROR_COLUMNS)
+        stored = self.spark.read.schema(T.StructType([*schemas.MIRROR.fields, MARKER])).parquet(self.mirror)
+        return stored.where("marker is null").select(*mirror.MIRROR_COLUMNS)
 
     def index_table(self) -> DataFrame:
         """The index from the per-period partial sums: NaN when any score is NaN."""
         parts = self.spark.read.schema(
-            "exporter_iso string, score_sum double, score_count long, nan_count long, period string"
-        ).parquet(self.index)
+            "exporter_iso string, score_sum double, score_count long, nan_count long, period string, marker boolean"
+        ).parquet(self.index).where("marker is null")
         totals = parts.groupBy("exporter_iso").agg(
             F.sum("score_sum").alias("_sum"), F.sum("score_count").alias("_n"), F.sum("nan_count").alias("_nan")
         )
