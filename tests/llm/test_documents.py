@@ -17,9 +17,9 @@ def test_quality_counts_and_verdicts(spark):
     assert not any(rows[i].kept for i in range(40, 55))
     last = rows[54]
     assert (last.n_words, last.n_dup_lines, last.n_repeat_words, last.n_symbols) == (10, 1, 6, 0)
-    kept = quality.keep_good(spark, docs)
+    kept = quality.keep_good(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(40))
-    assert quality.keep_good(spark, docs.limit(0)).count() == 0
+    assert quality.keep_good(docs.limit(0)).count() == 0
 
 
 def test_quality_agrees_with_held_out_labels(spark, data_root):

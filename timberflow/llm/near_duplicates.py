@@ -172,8 +172,9 @@ def keep_one(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Of rows that share an id one stays. Rows with a null id and texts without words stay.
     """
     found = saved(spark, near_duplicates(spark, docs), "near-duplicates")
-    dropped = found.where(~F.col("kept")).select("doc_id").distinct()
-    repeated = found.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1").select("doc_id")
-    left = docs.join(dropped, "doc_id", "left_anti")
-    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    marks = found.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.bool_and("kept").alias("__first"), (F.count("*") > 1).alias("__repeated")).where("not __first or __repeated")
+    # The texts are shuffled once; both branches read the same exchange.
+    left = docs.join(marks, "doc_id", "left").where(F.coalesce("__first", F.lit(True)))
+    once = left.where("__repeated").dropDuplicates(["doc_id"])
+    return left.where(F.coalesce(~F.col("__repeated"), F.lit(True))).unionByName(once).select(docs.columns)

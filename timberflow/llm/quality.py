@@ -151,28 +151,32 @@ def fit_votes(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 200) ->
     return prior, weights
 
 
-def quality_verdicts(spark: SparkSession, docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
+def judged(traits: DataFrame, voted: DataFrame, rules: list[Rule], threshold: float = 0.5) -> DataFrame:
+    """``traits`` (with votes) with ``quality``, ``base_failed`` and ``kept``, fitted on the votes of ``voted``."""
+    names = [f"vote_{r.name}" for r in rules]
+    patterns = [(tuple(r[:-1]), r[-1]) for r in voted.groupBy(*names).count().collect()]
+    prior, weights = fit_votes(patterns)
+    score = F.lit(prior)
+    for name, w in zip(names, weights):
+        score = score + F.when(F.col(name) == -1, w[-1]).when(F.col(name) == 1, w[1]).otherwise(w[0])
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    scored = traits.withColumn("quality", 1 / (1 + F.exp(-score))).withColumn("base_failed", failed)
+    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
+
+
+def quality_verdicts(spark: SparkSession, docs: DataFrame, text: str = "text") -> DataFrame:
     """Counts, votes, ``quality`` (posterior of good) and the two verdicts for each row.
 
     ``base_failed`` marks texts under 50 words and texts of which more than half the
     words lie in repeated three-word windows. ``kept`` is false for these, else true
-    where the posterior reaches ``threshold``. Null and empty texts fail. All columns
+    where the posterior reaches one half. Null and empty texts fail. All columns
     but the text stay; repeated rows are judged alike.
     """
     rules = default_rules()
     folder = job_dir(spark, "text-traits")
     votes(text_traits(docs, text), rules).write.parquet(folder)
     traits = spark.read.parquet(folder)
-    names = [f"vote_{r.name}" for r in rules]
-    patterns = [(tuple(r[:-1]), r[-1]) for r in traits.groupBy(*names).count().collect()]
-    prior, weights = fit_votes(patterns)
-    score = F.lit(prior)
-    for name, w in zip(names, weights):
-        score = score + F.when(F.col(name) == -1, w[-1]).when(F.col(name) == 1, w[1]).otherwise(w[0])
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    quality = 1 / (1 + F.exp(-score))
-    return (traits.withColumn("quality", quality).withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold)))
+    return judged(traits, traits, rules)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,13 +186,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
 
 
-def keep_good(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def keep_good(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text is rejected; all columns stay.
 
-    The verdict is looked up by id and text hash, so rows that share an id are
-    judged each by its own text and rows with a null id are kept if their text is good.
+    Texts are read twice, to fit the rules and to apply them, and never shuffled.
     """
-    keyed = F.xxhash64("text")
-    verdicts = quality_verdicts(spark, docs.select(keyed.alias("text_key"), "text"))
-    rejected = verdicts.where(~F.col("kept")).select("text_key").distinct()
-    return docs.join(rejected, keyed == rejected.text_key, "left_anti")
+    rules = default_rules()
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
+    voted = votes(text_traits(rows), rules)
+    return judged(voted, voted, rules).where("kept").select("row.*")
