@@ -28,7 +28,7 @@ from timberflow.llm.quality import keep_good
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents whose text passes the weighted quality rules."""
-    return keep_good(spark, docs)
+    return keep_good(docs)
 
 
 def copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
