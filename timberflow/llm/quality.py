@@ -151,10 +151,10 @@ def fit_votes(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 200) ->
     return prior, weights
 
 
-def judged(traits: DataFrame, voted: DataFrame, rules: list[Rule], threshold: float = 0.5) -> DataFrame:
-    """``traits`` (with votes) with ``quality``, ``base_failed`` and ``kept``, fitted on the votes of ``voted``."""
+def judged(traits: DataFrame, rules: list[Rule], threshold: float = 0.5) -> DataFrame:
+    """``traits`` (with votes) with ``quality``, ``base_failed`` and ``kept``, fitted on all votes."""
     names = [f"vote_{r.name}" for r in rules]
-    patterns = [(tuple(r[:-1]), r[-1]) for r in voted.groupBy(*names).count().collect()]
+    patterns = [(tuple(r[:-1]), r[-1]) for r in traits.groupBy(*names).count().collect()]
     prior, weights = fit_votes(patterns)
     score = F.lit(prior)
     for name, w in zip(names, weights):
@@ -176,7 +176,7 @@ def quality_verdicts(spark: SparkSession, docs: DataFrame, text: str = "text") -
     folder = job_dir(spark, "text-traits")
     votes(text_traits(docs, text), rules).write.parquet(folder)
     traits = spark.read.parquet(folder)
-    return judged(traits, traits, rules)
+    return judged(traits, rules)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,12 +186,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
 
 
-def keep_good(docs: DataFrame) -> DataFrame:
+def keep_good(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text is rejected; all columns stay.
 
-    Texts are read twice, to fit the rules and to apply them, and never shuffled.
+    Rows are written once with their votes, so no text is shuffled or judged twice.
     """
     rules = default_rules()
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
-    voted = votes(text_traits(rows), rules)
-    return judged(voted, voted, rules).where("kept").select("row.*")
+    folder = job_dir(spark, "judged-rows")
+    votes(text_traits(rows), rules).write.parquet(folder)
+    voted = spark.read.parquet(folder)
+    return judged(voted, rules).where("kept").select("row.*")
