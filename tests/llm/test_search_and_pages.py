@@ -58,7 +58,7 @@ def test_page_text_is_the_varying_slot(spark):
     bodies = [f"<h1>Title {i}</h1><p>Some <b>bold</b> &amp; plain\n text<br>{' '.join(rng.choices('abcdef', k=40))}<p>End" for i in range(12)]
     rows = [(i, f"http://site.example/{i}", page(b)) for i, b in enumerate(bodies)]
     rows += [(20, None, None), (21, "http://other.example/", ""), (22, "http://third.example", "<article><p>Only <i>page</i></article><nav>x</nav>")]
-    got = {r.page_id: r.text for r in html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    got = {r.page_id: r.text for r in html_text.extract(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[3].startswith("Title 3 Some bold & plain text ") and got[3].endswith(" End")
     assert not any(word in got[3] for word in ("Home", "Buy", "Name", "First", "©"))
     assert got[20] == got[21] == "" and got[22] == "Only page"

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timberflow.llm.bpe import slices
+from timberflow.llm.graphs import saved
 from timberflow.llm.url_filters import with_canonical
 
 TAGS = re.compile(
@@ -26,6 +27,8 @@ TAGS = re.compile(
 CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var".split())
 EMPTY = frozenset("area base col embed hr img input link meta param source track wbr br".split())
+#: Hosts whose slots, a short path each, every executor can hold.
+BROADCAST_HOSTS = 200_000
 #: Elements that close an open one of the same kind.
 CLOSING = frozenset("p li dt dd tr td th option".split())
 #: Elements of running text, too small to be a template's slot.
@@ -141,14 +144,17 @@ def main_text(page: str, slot: str | None) -> str:
     return " ".join(t for p, t in found if t is not None and inside(p) and not any(map(is_aside, p.split("/"))))
 
 
-def extract(pages: DataFrame) -> DataFrame:
+def extract(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` (empty if none) of each row of ``pages`` (page_id, url, html).
 
     Pages with a null URL form one site. Null and empty pages have an empty text, repeated rows
     are treated row by row.
     """
     hosted = with_canonical(pages.select("page_id", "url", "html"))
-    slots = main_slots(page_paths(hosted))
+    slots = saved(spark, main_slots(page_paths(hosted)), "page-slots")
+    if slots.count() <= BROADCAST_HOSTS:
+        # Else pages would be shuffled on their host, and one host may have a third of them.
+        slots = F.broadcast(slots)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
@@ -160,5 +166,5 @@ def extract(pages: DataFrame) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page and its length."""
-    texts = extract(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    texts = extract(spark, spark.read.parquet(f"{data_dir}/pages.parquet"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
