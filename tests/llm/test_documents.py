@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import random
+import re
+
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_documents, prose
 from timberflow.llm import licences, near_duplicates, privacy, quality
@@ -60,6 +64,22 @@ def test_personal_data_and_disclosing_terms(spark):
     assert privacy.sanitise(spark, docs.limit(0)).count() == 0
 
 
+def test_personal_data_patterns_equal_a_plain_search(spark):
+    # Made-up strings of the characters that the patterns turn on, and very long runs.
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("ab@@..%-12 \n") for _ in range(60)) for _ in range(300)]
+    texts += ["".join(rng.choice("19....+( ") for _ in range(60)) for _ in range(300)]
+    texts += ["a" * 300_000 + " x@y.zz 1.2.3.4 " + "7" * 300_000, "a@b.c%d@e.f_1@2.3"]
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
+    rows = documents(spark, texts).select("doc_id", privacy.personal_spans(F.col("text")).alias("found")).collect()
+    for row in rows:
+        text = texts[row.doc_id]
+        short = text if len(text) < 1000 else text[299_990:-299_990]
+        for number, kind in enumerate(plain):
+            want = [m.group() for m in re.finditer(plain[kind], short) if kind == "email" or max(map(int, m.group().split("."))) <= 255]
+            assert [s.value for s in row.found if s.kind == number] == want
+
+
 def brute_components(texts: dict[int, str | None], width: int) -> dict[int, int]:
     sets = {}
     for i, text in texts.items():

@@ -19,10 +19,11 @@ SPAN = "struct<start:int,end:int,kind:int,value:string>"
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Per kind a cheap test for texts that may have it, and its pattern. What a greedy
 #: match takes is never given back here, so possessive quantifiers find the same spans
-#: without deep recursion on very long digit runs.
+#: without deep recursion on very long digit runs. A run is only tried from its start, or
+#: from the end of the last match, which keeps the search linear on very long runs.
 PATTERNS = {
-    "email": ("@", r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
-    "ip": (r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", r"[0-9]++(?:\.[0-9]++)(?:\.[0-9]++)(?:\.[0-9]++)"),
+    "email": ("@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+    "ip": (r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++)(?:\.[0-9]++)(?:\.[0-9]++)"),
     "card": (r"[0-9](?:[\x20-]?[0-9]){11}", r"[0-9](?:[\x20-]?[0-9])++"),
     "phone": (r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
