@@ -148,9 +148,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5) -> Dat
     banded = leaders.select("doc_id", F.explode("bands").alias("bucket"))
     centres = banded.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a < z").drop("z")
     shared = saved(spark, banded.join(centres, "bucket").distinct(), "shared-bands")
-    stars = verified(shared.select("a", F.col("doc_id").alias("b")).where("a < b").distinct(), docs, width)
+    # Only texts that share a band are ever compared, so the others are left out before the joins.
+    ids = saved(spark, shared.select("doc_id").distinct(), "compared-ids")
+    compared = saved(spark, docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), "compared-texts")
+    stars = verified(shared.select("a", F.col("doc_id").alias("b")).where("a < b").distinct(), compared, width)
     first = components(spark, copies.unionAll(stars))
-    second = components(spark, remaining_links(spark, shared, first, docs, width))
+    second = components(spark, remaining_links(spark, shared, first, compared, width))
     second = second.select(F.col("node").alias("component"), F.col("component").alias("final"))
     # Members of a joined component follow it; its own smallest document does too.
     labels = first.join(second, "component", "left").select("node", F.coalesce("final", "component").alias("component_id"))
@@ -172,9 +175,9 @@ def keep_one(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Of rows that share an id one stays. Rows with a null id and texts without words stay.
     """
     found = saved(spark, near_duplicates(spark, docs), "near-duplicates")
-    marks = found.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
-        F.bool_and("kept").alias("__first"), (F.count("*") > 1).alias("__repeated")).where("not __first or __repeated")
-    # The texts are shuffled once; both branches read the same exchange.
+    # Saved, so that Spark knows the size when it picks the join: few marks leave the texts in place.
+    marks = saved(spark, found.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.bool_and("kept").alias("__first"), (F.count("*") > 1).alias("__repeated")).where("not __first or __repeated"), "copy-marks")
     left = docs.join(marks, "doc_id", "left").where(F.coalesce("__first", F.lit(True)))
     once = left.where("__repeated").dropDuplicates(["doc_id"])
     return left.where(F.coalesce(~F.col("__repeated"), F.lit(True))).unionByName(once).select(docs.columns)
