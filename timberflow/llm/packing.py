@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,8 @@ from timberflow.llm.bpe import default_vocabulary, slices
 END = 2
 CAPACITY = 4096
 PACKED = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+#: Letters with a lower case of one letter, then marks: the vocabulary splits a word just between the two.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 #: Words remembered with their ids.
 REMEMBERED = 500_000
 
@@ -42,6 +46,40 @@ class WordTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        #: Whether a token ends a run of letters.
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
+
+    def _learn(self, missing: set[bytes]) -> None:
+        plain, others = [], []
+        for word in missing:
+            text = word.decode()
+            match = PLAIN.fullmatch(text)
+            if match:
+                plain.append((word, match[1].lower(), match[2]))
+            else:
+                others.append((word, text))
+        marks = dict(zip(signs := list({m for _, _, m in plain}), self._ids(signs)))
+        letters = dict(zip(names := list({w for _, w, _ in plain}), self._ids_of_letters(names)))
+        self.known.update((word, letters[w] + marks[m]) for word, w, m in plain)
+        self.known.update(zip((word for word, _ in others), self._ids([text for _, text in others])))
+
+    def _ids(self, texts: list[str]) -> Iterator[bytes]:
+        for start in range(0, len(texts), 10_000):
+            for found in self.tokenizer.encode_batch_fast(texts[start : start + 10_000], add_special_tokens=False):
+                yield np.array(found.ids, "<u4").tobytes()
+
+    def _ids_of_letters(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words that are one run of letters, encoded many at a time; each has one closing token."""
+        for start in range(0, len(words), 10_000):
+            some = words[start : start + 10_000]
+            lines = [" ".join(some[i : i + 100]) for i in range(0, len(some), 100)]
+            found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+            ids = np.concatenate([np.array(e.ids, "<u4") for e in found])
+            ends = (4 * (np.flatnonzero(self.closing[ids]) + 1)).tolist()
+            data = ids.tobytes()
+            yield from (data[a:b] for a, b in zip([0, *ends], ends))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [t.encode().split() for t in texts]
@@ -49,12 +87,7 @@ class WordTokenizer:
         if len(self.known) + len(missing) > REMEMBERED:
             self.known.clear()
             missing = set().union(*words)
-        names = list(missing)
-        for start in range(0, len(names), 10_000):
-            some = names[start : start + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            for word, encoding in zip(some, found):
-                self.known[word] = b"".join([i.to_bytes(4, "little") for i in encoding.ids])
+        self._learn(missing)
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
