@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timberflow.llm.graphs import saved
 from timberflow.storage import job_dir
 
 SPAN = "struct<start:int,end:int,kind:int,value:string>"
@@ -131,6 +132,32 @@ def _near(text: Column, span: Column) -> Column:
         (t.start + span.end).alias("start"), (t.end + span.end).alias("end"), t.value.alias("value"), context.alias("context")))
 
 
+def searched(text: Column) -> list[Column]:
+    """``text_key``, ``base`` (spans by pattern) and ``cues`` (announced credentials) of a text."""
+    cues = F.when(text.rlike(CREDENTIAL_CUES), spans(text, CREDENTIAL_CUES, 4)).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return [F.xxhash64(text).alias("text_key"), personal_spans(text).alias("base"), cues.alias("cues")]
+
+
+def with_neighbours(found: DataFrame) -> DataFrame:
+    """``found`` (text, base, cues) with the terms ``near`` its spans instead of ``cues``."""
+    near = F.flatten(F.transform(F.concat("base", "cues"), lambda s: _near(F.col("text"), s)))
+    return found.withColumn("near", near).drop("cues")
+
+
+def with_terms(found: DataFrame, texts: DataFrame, support: int, threshold: float) -> DataFrame:
+    """``found`` with ``all`` spans: those in ``base`` and the disclosing terms, by start and kind.
+
+    Only rows with terms ``near`` protected data count; ``texts`` has every text.
+    """
+    forms = disclosing_forms(found, texts, support, threshold)
+    terms = (found.select("text_key", F.explode("near").alias("n")).distinct()
+             .withColumn("form", term_form(F.col("n.value"))).join(forms, "form")
+             .groupBy("text_key").agg(F.collect_set(F.struct(
+                 F.col("n.start").alias("start"), F.col("n.end").alias("end"), F.lit(4).alias("kind"), F.col("n.value").alias("value"))).alias("terms")))
+    return found.join(terms, "text_key", "left").withColumn(
+        "all", F.array_sort(F.concat("base", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")))))
+
+
 def private_spans(spark: SparkSession, docs: DataFrame, support: int = 3, threshold: float = 0.8) -> DataFrame:
     """``doc_id``, ``text_key``, ``base`` and ``all`` spans for each row of ``docs`` (doc_id, text).
 
@@ -139,21 +166,8 @@ def private_spans(spark: SparkSession, docs: DataFrame, support: int = 3, thresh
     with equal texts have equal spans, whatever their ids.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    text = F.col("text")
-    cues = F.when(text.rlike(CREDENTIAL_CUES), spans(text, CREDENTIAL_CUES, 4)).otherwise(F.array().cast(f"array<{SPAN}>"))
-    folder = job_dir(spark, "personal-data")
-    (texts.select("doc_id", "text", F.xxhash64("text").alias("text_key"), personal_spans(text).alias("base"), cues.alias("cues"))
-     .select("doc_id", "text_key", "base", F.flatten(F.transform(F.concat("base", "cues"), lambda s: _near(text, s))).alias("near"))
-     .write.parquet(folder))
-    found = spark.read.parquet(folder)
-    forms = disclosing_forms(found, texts, support, threshold)
-    terms = (found.select("text_key", F.explode("near").alias("n")).distinct()
-             .withColumn("form", term_form(F.col("n.value"))).join(forms, "form")
-             .groupBy("text_key").agg(F.collect_set(F.struct(
-                 F.col("n.start").alias("start"), F.col("n.end").alias("end"), F.lit(4).alias("kind"), F.col("n.value").alias("value"))).alias("terms")))
-    return found.join(terms, "text_key", "left").select(
-        "doc_id", "text_key", "base",
-        F.array_sort(F.concat("base", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")))).alias("all"))
+    found = saved(spark, with_neighbours(texts.select("*", *searched(F.col("text")))).drop("text"), "personal-data")
+    return with_terms(found, texts, support, threshold).select("doc_id", "text_key", "base", "all")
 
 
 def _listed(column: str) -> Column:
@@ -172,17 +186,23 @@ def _count(number: int, kind: str) -> Column:
     return F.size(F.filter("base", lambda s: s.kind == number)).cast("long").alias(f"n_{kind}")
 
 
-def sanitise(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def sanitise(spark: SparkSession, docs: DataFrame, support: int = 3, threshold: float = 0.8) -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind, as in ``[email]``.
 
     Overlapping spans become one replacement, named for the first. Texts without personal
-    data, nulls included, stay as they are; a column ``n_chars`` follows the new text.
+    data, nulls included, stay as they are; a column ``n_chars`` follows a changed text.
+    Rows are written once, apart by whether they hold anything to look at, so only the
+    few texts that do are ever shuffled.
     """
-    found = (private_spans(spark, docs.select("doc_id", "text")).where(F.size("all") > 0)
-             .select("text_key", F.col("all").alias("__spans")).dropDuplicates(["text_key"]))
-    key = F.xxhash64("text")
-    joined = docs.join(found, key == found.text_key, "left").drop("text_key")
-    text, names = F.col("text"), F.array(*map(F.lit, KINDS))
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = with_neighbours(rows.select("*", *searched(F.col("text")))).drop("text").withColumn(
+        "private", F.size("base") + F.size("near") > 0)
+    folder = job_dir(spark, "personal-data")
+    rows.write.partitionBy("private").parquet(folder)
+    written = spark.read.schema(rows.schema).parquet(folder)
+    found = with_terms(written.where("private"), texts, support, threshold)
+    text, names = F.col("row.text"), F.array(*map(F.lit, KINDS))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(state: Column, span: Column) -> Column:
@@ -190,7 +210,9 @@ def sanitise(spark: SparkSession, docs: DataFrame) -> DataFrame:
         tag = F.when(span.start >= state.at, F.concat(F.lit("["), F.get(names, span.kind), F.lit("]"))).otherwise("")
         return F.struct(F.greatest(state.at, span.end).alias("at"), F.concat(state.parts, F.array(between, tag)).alias("parts"))
 
-    rewritten = F.aggregate("__spans", start, step, lambda s: F.concat(
+    rewritten = F.aggregate("all", start, step, lambda s: F.concat(
         F.array_join(s.parts, ""), F.substring(text, s.at + 1, F.length(text))))
-    out = joined.withColumn("text", F.when(F.col("__spans").isNotNull(), rewritten).otherwise(text)).drop("__spans")
-    return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
+    changed = found.select("row.*", rewritten.alias("__new")).withColumn("text", F.col("__new")).drop("__new")
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return written.where("not private").select("row.*").unionByName(changed)
