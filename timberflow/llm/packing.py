@@ -25,17 +25,24 @@ from timberflow.llm.bpe import default_vocabulary, slices
 END = 2
 CAPACITY = 4096
 PACKED = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
-#: Letters with a lower case of one letter, then marks: the vocabulary splits a word just between the two.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
-#: Words remembered with their ids.
-REMEMBERED = 500_000
+#: What the vocabulary takes as one piece in lower-case Latin-1 text: a run of letters, an ending
+#: after an apostrophe, a digit, or a run of other characters without white space.
+PIECES = re.compile(
+    rb"[a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff]+|'s|'t|'re|'ve|'m|'ll|'d|[0-9\xb2\xb3\xb9\xbc-\xbe]"
+    rb"|[^a-z0-9\t-\r \x85\xa0\xaa\xb2\xb3\xb5\xb9\xba\xbc-\xbe\xdf-\xf6\xf8-\xff]+")
+LOWER = bytes(range(256)).decode("latin-1").lower().encode("latin-1")
+#: Words with characters outside Latin-1.
+OTHER_WORDS = re.compile(r"(?<![^\t-\r ])([\x00-\x08\x0e-\x1f!-\xff]*[^\x00-\xff][^\t-\r ]*)")
+#: Pieces and words remembered with their ids.
+REMEMBERED = 1_000_000
 
 
 class WordTokenizer:
-    """Token ids of texts as little-endian 32-bit bytes, remembering words.
+    """Token ids of texts as little-endian 32-bit bytes, remembering pieces of text.
 
-    The vocabulary drops white space and no token crosses it, so a text's ids are those
-    of its words in order.
+    No token crosses white space or the bounds of a piece, so a text's ids are those of
+    its pieces in order. Latin-1 text is cut into pieces here; other words are left whole
+    to the tokenizer.
     """
 
     def __init__(self, path: str):
@@ -45,50 +52,50 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[bytes | str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
-        #: Whether a token ends a run of letters.
+        #: Whether a token ends a piece.
         self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closing[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
 
-    def _learn(self, missing: set[bytes]) -> None:
-        plain, others = [], []
-        for word in missing:
-            text = word.decode()
-            match = PLAIN.fullmatch(text)
-            if match:
-                plain.append((word, match[1].lower(), match[2]))
-            else:
-                others.append((word, text))
-        marks = dict(zip(signs := list({m for _, _, m in plain}), self._ids(signs)))
-        letters = dict(zip(names := list({w for _, w, _ in plain}), self._ids_of_letters(names)))
-        self.known.update((word, letters[w] + marks[m]) for word, w, m in plain)
-        self.known.update(zip((word for word, _ in others), self._ids([text for _, text in others])))
-
-    def _ids(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), 10_000):
-            for found in self.tokenizer.encode_batch_fast(texts[start : start + 10_000], add_special_tokens=False):
-                yield np.array(found.ids, "<u4").tobytes()
-
-    def _ids_of_letters(self, words: list[str]) -> Iterator[bytes]:
-        """Ids of words that are one run of letters, encoded many at a time; each has one closing token."""
+    def _pieces(self, text: str) -> list[bytes | str]:
+        """Latin-1 pieces as bytes and other words as text, in order."""
+        if any(s in text for s in self.special):
+            return re.findall(r"[^\t-\r ]+", text)
+        try:
+            return PIECES.findall(text.encode("latin-1").translate(LOWER))
+        except UnicodeEncodeError:
+            found = []
+            for i, part in enumerate(OTHER_WORDS.split(text)):
+                found += [part] if i % 2 else PIECES.findall(part.encode("latin-1").translate(LOWER))
+            return found
+
+    def _learn(self, missing: set[bytes | str]) -> None:
+        pieces = [p for p in missing if isinstance(p, bytes)]
+        words = [w for w in missing if isinstance(w, str)]
         for start in range(0, len(words), 10_000):
             some = words[start : start + 10_000]
-            lines = [" ".join(some[i : i + 100]) for i in range(0, len(some), 100)]
+            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update((w, np.array(f.ids, "<u4").tobytes()) for w, f in zip(some, found))
+        # Each piece has one closing token, so many can be encoded as one line.
+        for start in range(0, len(pieces), 10_000):
+            some = pieces[start : start + 10_000]
+            lines = [b" ".join(some[i : i + 100]).decode("latin-1") for i in range(0, len(some), 100)]
             found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
-            ids = np.concatenate([np.array(e.ids, "<u4") for e in found])
+            ids = np.concatenate([np.array(f.ids, "<u4") for f in found])
             ends = (4 * (np.flatnonzero(self.closing[ids]) + 1)).tolist()
             data = ids.tobytes()
-            yield from (data[a:b] for a, b in zip([0, *ends], ends))
+            self.known.update(zip(some, [data[a:b] for a, b in zip([0, *ends], ends)], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [t.encode().split() for t in texts]
-        missing = set().union(*words).difference(self.known)
+        pieces = [self._pieces(t) for t in texts]
+        missing = set().union(*pieces).difference(self.known)
         if len(self.known) + len(missing) > REMEMBERED:
             self.known.clear()
-            missing = set().union(*words)
+            missing = set().union(*pieces)
         self._learn(missing)
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
 
 @functools.lru_cache(maxsize=2)
