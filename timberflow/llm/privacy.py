@@ -113,6 +113,8 @@ def disclosing_forms(found: DataFrame, texts: DataFrame, support: int, threshold
             .where(F.col("contexts") >= support))
     words = (texts.select(F.explode(F.split("text", r"[^\p{L}\p{N}_]+")).alias("word")).where("word <> ''")
              .groupBy("word").count().groupBy(term_form(F.col("word")).alias("form")).agg(F.sum("count").alias("total")))
+    # Counted once for both the total and the join.
+    words = saved(texts.sparkSession, words, "term-counts")
     sums = words.agg(F.sum("total").alias("all")).first()
     close = found.select(F.sum(F.size("near")).alias("close")).first()
     if not sums["all"] or not close["close"]:
