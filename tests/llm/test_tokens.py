@@ -86,3 +86,14 @@ def test_batches_count_once_and_revisions_replace(spark, tmp_path):
     (tmp_path / "totals" / "stopped" / "attempt").mkdir(parents=True)
     got = {r.source: (r.documents, r.tokens) for r in rollups.totals(spark, store).collect()}
     assert got == {"src0": (1, new.first().tokens), "src2": (1, 0)}
+
+
+def test_word_pieces_give_the_ids_of_the_whole_text(library):
+    # Made-up strings of all Latin-1 characters, endings after apostrophes and other scripts.
+    rng = random.Random(7)
+    latin = [chr(i) for i in range(256)]
+    others = [*"İıΣσς’漢\u3000\u0301😀", "'s", "'LL", "n't", "<|endoftext|>"]
+    texts = ["".join(rng.choices(letters, k=40)) for letters in (latin, latin + 5 * others, "'strevmld  .,S9") for _ in range(2000)]
+    want = library[WORDS].encode_batch(texts, add_special_tokens=False)
+    for text, got, whole in zip(texts, packing.load_words(default_vocabulary(WORDS)).encode(texts), want):
+        assert list(memoryview(got).cast("I")) == whole.ids, text
