@@ -64,6 +64,17 @@ def test_personal_data_and_disclosing_terms(spark):
     assert privacy.sanitise(spark, docs.limit(0)).count() == 0
 
 
+def test_terms_around_personal_data_go_wherever_they_occur(spark):
+    # Made-up names, addresses and secrets.
+    texts = [f"{prose(i, 40)} Janet Roe <j{i}@mail.example.org> {prose(i + 50, 40)}" for i in range(6)]
+    texts += [f"{prose(200, 60)} with Janet at noon {prose(201, 60)} then Roe left", "the password for the server is x9k2mmq7 today",
+              f"{prose(202, 30)} x9k2mmq7 {prose(203, 30)}", "token = aaa.bbb.ccc, " + prose(204, 9)] + [prose(i, 200) for i in range(300, 320)]
+    clean = {r.doc_id: r.text for r in privacy.sanitise(spark, documents(spark, texts)).collect()}
+    assert not any(re.search("Janet|Roe|x9k2mmq7|aaa|bbb|ccc", text) for text in clean.values())
+    assert clean[6] == re.sub("Janet|Roe", "[term]", texts[6])
+    assert all(clean[i] == texts[i] for i in range(10, 30))
+
+
 def test_personal_data_patterns_equal_a_plain_search(spark):
     # Made-up strings of the characters that the patterns turn on, and very long runs.
     rng = random.Random(5)

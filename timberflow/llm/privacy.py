@@ -1,19 +1,21 @@
 """Personal data in texts and the terms around it that give it away.
 
-Emails, IP addresses, payment cards and phone numbers are found by pattern. Following
-information-theoretic sanitisation, the corpus then tells how strongly a term close to
-such data reveals it: the pointwise mutual information of the term with protected data,
-as a share of the information that the data itself carries. Terms above the threshold
-are removed along with the data. Everything runs as DataFrame expressions.
+Emails, IP addresses, payment cards and phone numbers are found by pattern, and credentials
+by the word that announces them. Following information-theoretic sanitisation, the corpus
+then tells how strongly a term close to such data reveals it: the pointwise mutual
+information of the term with protected data, as a share of the information that the data
+itself carries. Terms above the threshold are removed wherever they occur, along with the
+data. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timberflow.llm.graphs import saved
-from timberflow.storage import job_dir
 
 SPAN = "struct<start:int,end:int,kind:int,value:string>"
 #: Kinds in the order in which spans with the same start are listed.
@@ -28,15 +30,32 @@ PATTERNS = {
     "card": (r"[0-9](?:[\x20-]?[0-9]){11}", r"[0-9](?:[\x20-]?[0-9])++"),
     "phone": (r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-#: Words that announce a credential, which is protected as well.
-CREDENTIAL_CUES = r"(?i)\b(?:token|password|passwd|secret|api[_-]?key|access[_-]?key)\b"
-TERM = r"[\p{L}\p{N}_]+"
-REACH = 60
-
-
-def spans(text: Column, pattern: str, kind: int) -> Column:
+WORD = r"[\p{L}\p{N}_]"
+TERM = f"{WORD}+"
+#: Words that announce a credential. The last two also have everyday meanings.
+SURE_CUES, CUES = r"(?:password|passwd|api[\x20_-]?key|access[\x20_-]?key)", r"(?:token|secret)"
+CREDENTIAL_CUES = rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{SURE_CUES}|{CUES})(?![\p{{L}}\p{{N}}])"
+#: Up to eight words of the same sentence between a cue and what links it to its value.
+BETWEEN = r"(?:[^\p{L}\p{N}\n.:=!?]+[\p{L}\p{N}]+){0,8}?"
+#: A sign, or a verb unless an ordinary phrase goes on after it.
+LINK = (r"(?:[^\p{L}\p{N}\n:=]*[:=]+>?|[^\p{L}\p{N}\n.:=!?]+(?:is|was|ist|est|es)(?=\s)"
+        r"(?!\s+(?:an?|the|to|that|not|in|on|at|of|for|by|from|with|what|why|how|when|where|no|now|so|too|very)\s))\s*+")
+#: A credential is its first group, which has a digit or a dot.
+CREDENTIAL = rf"""{CREDENTIAL_CUES}(?:{BETWEEN}{LINK})["'`]?(?=\S*[0-9.]\S)(\S*[^\s.,;:)\]}}>"'`])"""
+#: Stands for each character of protected data; no text has this noncharacter.
+HIDDEN = "\ufdd0"
+#: Protected data with all terms that end or begin within 60 characters of it.
+NEIGHBOURHOOD = (rf"(?<!{WORD}){WORD}*+[^{HIDDEN}]{{0,60}}+{HIDDEN}++(?:[^{HIDDEN}]{{0,120}}+{HIDDEN}++)*+"
+                 rf"[^{HIDDEN}]{{0,60}}+{WORD}*+")
+#: A form whose closeness to protected data has a likelihood ratio below this may be near it by chance (1 %).
+CHANCE = 6.63
+#: Texts with disclosing terms, a few words each, that every executor can hold.
+BROADCAST_TEXTS = 500_000
+
+
+def spans(text: Column, pattern: str | Column, kind: int) -> Column:
     """All leftmost non-overlapping matches as spans in code points, end exclusive."""
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    values = F.regexp_extract_all(text, pattern if isinstance(pattern, Column) else F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
     start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
 
@@ -89,87 +108,126 @@ def _valid_spans(text: Column, pattern: str, number: int, kind: str) -> Column:
     return F.filter(spans(text, pattern, number), lambda s: _valid(s, kind))
 
 
-def term_form(term: Column) -> Column:
-    """What a term is counted as: itself, or its shape if it mixes letters and digits.
+def credential_spans(text: Column) -> Column:
+    """The values with digits or dots that a cue word announces."""
+    values = F.regexp_extract_all(text, F.lit(CREDENTIAL), F.lit(1))
+    # A match may go on after its value only by what it looks ahead for, so both end together.
+    found = F.transform(spans(text, CREDENTIAL, 4), lambda s, i: F.struct(
+        (s.end - F.length(F.get(values, i))).alias("start"), s.end.alias("end"), s.kind.alias("kind"), F.get(values, i).alias("value")))
+    return F.when(text.rlike(CREDENTIAL_CUES), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
-    Identifiers are nearly all unique, so only their shape can recur in a corpus.
-    """
-    mixed = term.rlike("[0-9]") & term.rlike(r"[^0-9]")
-    size = F.when(F.length(term) >= 16, "long").otherwise("short")
-    return F.when(mixed, F.concat(F.lit("<id "), size, F.lit(">"))).when(term.rlike("^[0-9]+$"), "<number>").otherwise(F.lower(term))
 
+def replaced(text: Column, found: Column, mark: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with ``mark(at, span)`` for each span of ``found``, where ``at`` is the end of those before it."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def step(state: Column, span: Column) -> Column:
+        between = F.substring(text, state.at + 1, F.greatest(span.start - state.at, F.lit(0)))
+        return F.struct(F.greatest(state.at, span.end).alias("at"), F.concat(state.parts, F.array(between, mark(state.at, span))).alias("parts"))
+
+    return F.aggregate(found, start, step, lambda s: F.concat(F.array_join(s.parts, ""), F.substring(text, s.at + 1, F.length(text))))
 
-def disclosing_forms(found: DataFrame, texts: DataFrame, support: int, threshold: float) -> DataFrame:
-    """Term forms whose presence reveals protected data, with their ``disclosure``.
 
-    ``found`` has ``near`` (terms close to protected data); ``texts`` has every text.
-    With e the event of standing close to protected data, disclosure is PMI(form, e) over
-    the information -log p(e): 1 if the form only occurs there, 0 if it is independent.
-    Copies would count one passage many times, so each distinct neighbourhood counts
-    once, and a form needs ``support`` of them.
+def hidden(text: Column, found: Column) -> Column:
+    """``text``, as long as before, with the characters of the spans hidden."""
+    return F.when(F.size(found) > 0, replaced(F.translate(text, HIDDEN, " "), found, lambda at, s: F.repeat(
+        F.lit(HIDDEN), F.greatest(s.end - F.greatest(at, s.start), F.lit(0))))).otherwise(text)
+
+
+def term_shape(term: Column) -> Column:
+    """The shape of a term with digits, else null.
+
+    Identifiers are nearly all unique, so only their shape can recur in a corpus.
     """
-    near = (found.select(F.explode("near").alias("n")).select("n.context", term_form(F.col("n.value")).alias("form"))
-            .groupBy("form").agg(F.count("*").alias("close"), F.count_distinct("context").alias("contexts"))
-            .where(F.col("contexts") >= support))
-    words = (texts.select(F.explode(F.split("text", r"[^\p{L}\p{N}_]+")).alias("word")).where("word <> ''")
-             .groupBy("word").count().groupBy(term_form(F.col("word")).alias("form")).agg(F.sum("count").alias("total")))
-    # Counted once for both the total and the join.
-    words = saved(texts.sparkSession, words, "term-counts")
-    sums = words.agg(F.sum("total").alias("all")).first()
-    close = found.select(F.sum(F.size("near")).alias("close")).first()
-    if not sums["all"] or not close["close"]:
-        return near.select("form", F.lit(0.0).alias("disclosure")).limit(0)
-    p_near = min(close["close"] / sums["all"], 0.999999)
-    share = F.least(F.col("close") / F.col("total"), F.lit(1.0))
-    return (near.join(words, "form").withColumn("disclosure", F.log(share / p_near) / -F.log(F.lit(p_near)))
-            .where(F.col("disclosure") >= threshold).select("form", "disclosure"))
+    size = F.when(F.length(term) >= 16, "long>").otherwise("short>")
+    return F.when(term.rlike("^[0-9]+$"), "<number>").when(term.rlike("[0-9]"), F.concat(F.lit("<id "), size))
+
 
+def _forms(term: Column) -> Column:
+    """What a term counts as: itself, and its shape if it has digits."""
+    return F.explode(F.array_compact(F.array(term, term_shape(term))))
 
-def _near(text: Column, span: Column) -> Column:
-    """Terms that begin within reach after a span, with their place and neighbourhood."""
-    after = F.substring(text, span.end + 1, F.lit(REACH))
-    whole = F.substring(text, span.end + 1, F.lit(4 * REACH))
-    context = F.xxhash64(F.regexp_replace(after, "[0-9]+", "0"))
-    return F.transform(F.slice(spans(whole, TERM, 4), 1, 2), lambda t: F.struct(
-        (t.start + span.end).alias("start"), (t.end + span.end).alias("end"), t.value.alias("value"), context.alias("context")))
 
+def _neighbours(text: Column) -> Column:
+    """The terms close to hidden data, each occurrence once, with a hash of the passage it stands in.
 
-def searched(text: Column) -> list[Column]:
-    """``text_key``, ``base`` (spans by pattern) and ``cues`` (announced credentials) of a text."""
-    cues = F.when(text.rlike(CREDENTIAL_CUES), spans(text, CREDENTIAL_CUES, 4)).otherwise(F.array().cast(f"array<{SPAN}>"))
-    return [F.xxhash64(text).alias("text_key"), personal_spans(text).alias("base"), cues.alias("cues")]
+    Words that announce credentials are left out: they tell that there is one, not which.
+    """
 
+    def terms(passage: Column) -> Column:
+        context = F.xxhash64(F.regexp_replace(passage, "[0-9]+", "0"))
+        found = F.regexp_extract_all(F.regexp_replace(passage, CREDENTIAL_CUES, " "), F.lit(TERM), F.lit(0))
+        return F.transform(found, lambda t: F.struct(F.lower(t).alias("term"), context.alias("context")))
 
-def with_neighbours(found: DataFrame) -> DataFrame:
-    """``found`` (text, base, cues) with the terms ``near`` its spans instead of ``cues``."""
-    near = F.flatten(F.transform(F.concat("base", "cues"), lambda s: _near(F.col("text"), s)))
-    return found.withColumn("near", near).drop("cues")
+    regions = F.regexp_extract_all(text, F.lit(NEIGHBOURHOOD), F.lit(0))
+    return F.flatten(F.transform(F.flatten(F.transform(regions, lambda r: F.split(r, f"{HIDDEN}+"))), terms))
 
 
-def with_terms(found: DataFrame, texts: DataFrame, support: int, threshold: float) -> DataFrame:
-    """``found`` with ``all`` spans: those in ``base`` and the disclosing terms, by start and kind.
+def disclosing_terms(texts: DataFrame, support: int, threshold: float) -> DataFrame:
+    """``term``: the terms, in lower case, whose presence in ``texts`` (text) reveals protected data.
 
-    Only rows with terms ``near`` protected data count; ``texts`` has every text.
+    With e the event of standing close to protected data, disclosure is PMI(form, e) over
+    the information -log p(e): 1 if the form only occurs there, 0 if it is independent.
+    Copies would count one passage many times, so each distinct neighbourhood counts
+    once, and a form needs ``support`` of them and more closeness than chance gives. Parts
+    of credentials that no word looks like disclose them without any support.
     """
-    forms = disclosing_forms(found, texts, support, threshold)
-    terms = (found.select("text_key", F.explode("near").alias("n")).distinct()
-             .withColumn("form", term_form(F.col("n.value"))).join(forms, "form")
-             .groupBy("text_key").agg(F.collect_set(F.struct(
-                 F.col("n.start").alias("start"), F.col("n.end").alias("end"), F.lit(4).alias("kind"), F.col("n.value").alias("value"))).alias("terms")))
-    return found.join(terms, "text_key", "left").withColumn(
-        "all", F.array_sort(F.concat("base", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")))))
+    spark, text = texts.sparkSession, F.col("text")
+    found = texts.select("text", F.array_sort(F.concat(personal_spans(text), credential_spans(text))).alias("protected")).where(F.size("protected") > 0)
+    found = saved(spark, found.select(
+        _neighbours(hidden(text, F.col("protected"))).alias("near"),
+        F.flatten(F.transform("protected", lambda s: F.transform(F.regexp_extract_all(s.value, F.lit(TERM), F.lit(0)), lambda t: F.struct(
+            F.lower(t).alias("term"), (s.kind == 4).alias("credential"))))).alias("inside")), "personal-data")
+    near = found.select(F.explode("near").alias("n")).select("n.*")
+    inside = found.select(F.explode("inside").alias("i")).select("i.*")
+    # Protected data itself is no evidence for or against the terms that it is made of.
+    words = texts.select(F.explode(F.split("text", f"[^{WORD[1:-1]}]+")).alias("word")).where("word <> ''").groupBy("word").count()
+    words = words.select(F.lower("word").alias("term"), "count").unionAll(inside.groupBy("term").count().select("term", -F.col("count")))
+    # Counted once for both the total and the join.
+    words = saved(spark, words.select(_forms(F.col("term")).alias("form"), F.col("form").startswith("<").alias("shape"), "count")
+                  .groupBy("form", "shape").agg(F.sum("count").alias("total")), "term-counts")
+    total, close = words.where("not shape").agg(F.sum("total")).first()[0], near.count()
+    secrets = inside.where(F.col("credential") & (F.length("term") >= 8) & F.col("term").rlike("[0-9]") & F.col("term").rlike("[^0-9_]")).select("term")
+    if not total or not close:
+        return secrets.distinct()
+    p = min(close / total, 0.999999)
+    counted = near.select(_forms(F.col("term")).alias("form"), "context").groupBy("form").agg(
+        F.count("*").alias("close"), F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= support)
+    share = F.least(F.col("close") / F.col("total"), F.lit(1.0))
+    away = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - p))).otherwise(0.0)
+    forms = counted.join(words, "form").where(F.log(share / p) / -F.log(F.lit(p)) >= threshold).where(
+        2 * F.col("close") / share * (share * F.log(share / p) + away) >= CHANCE).select("form")
+    return near.select("term").distinct().select("term", _forms(F.col("term")).alias("form")).join(forms, "form").select(
+        "term").unionAll(secrets).distinct()
+
+
+def with_spans(docs: DataFrame, support: int, threshold: float) -> DataFrame:
+    """``docs`` (text, never null) with ``text_key``, ``base`` and ``all`` spans, by start and kind."""
+    spark, none = docs.sparkSession, F.array().cast(f"array<{SPAN}>")
+    terms = saved(spark, disclosing_terms(docs.select("text"), support, threshold), "disclosing-terms")
+    words = docs.select(F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(F.split("text", f"[^{WORD[1:-1]}]+"))).alias("word"))
+    hits = saved(spark, words.withColumn("term", F.lower("word")).join(terms, "term").groupBy("text_key").agg(
+        F.collect_set("word").alias("words")), "disclosing-texts")
+    if hits.count() <= BROADCAST_TEXTS:
+        # Else all texts would be shuffled.
+        hits = F.broadcast(hits)
+    found = docs.withColumn("text_key", F.xxhash64("text")).join(hits, "text_key", "left")
+    found = found.withColumn("base", personal_spans(F.col("text"))).withColumn(
+        "protected", F.array_sort(F.concat("base", credential_spans(F.col("text")))))
+    pattern = F.concat(F.lit(f"(?<!{WORD})(?:"), F.array_join("words", "|"), F.lit(f")(?!{WORD})"))
+    others = F.when(F.col("words").isNotNull(), spans(hidden(F.col("text"), F.col("protected")), pattern, 4)).otherwise(none)
+    return found.withColumn("all", F.array_sort(F.concat("protected", others))).drop("words", "protected")
 
 
 def private_spans(spark: SparkSession, docs: DataFrame, support: int = 3, threshold: float = 0.8) -> DataFrame:
     """``doc_id``, ``text_key``, ``base`` and ``all`` spans for each row of ``docs`` (doc_id, text).
 
-    ``base`` holds the pattern matches, ``all`` also the disclosing terms, both by start
-    and kind. Null and empty texts have none. ``text_key`` is a hash of the text: rows
+    ``base`` holds the pattern matches, ``all`` also credentials and the disclosing terms, both
+    by start and kind. Null and empty texts have none. ``text_key`` is a hash of the text: rows
     with equal texts have equal spans, whatever their ids.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = saved(spark, with_neighbours(texts.select("*", *searched(F.col("text")))).drop("text"), "personal-data")
-    return with_terms(found, texts, support, threshold).select("doc_id", "text_key", "base", "all")
+    return with_spans(texts, support, threshold).select("doc_id", "text_key", "base", "all")
 
 
 def _listed(column: str) -> Column:
@@ -193,28 +251,13 @@ def sanitise(spark: SparkSession, docs: DataFrame, support: int = 3, threshold:
 
     Overlapping spans become one replacement, named for the first. Texts without personal
     data, nulls included, stay as they are; a column ``n_chars`` follows a changed text.
-    Rows are written once, apart by whether they hold anything to look at, so only the
-    few texts that do are ever shuffled.
     """
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_neighbours(rows.select("*", *searched(F.col("text")))).drop("text").withColumn(
-        "private", F.size("base") + F.size("near") > 0)
-    folder = job_dir(spark, "personal-data")
-    rows.write.partitionBy("private").parquet(folder)
-    written = spark.read.schema(rows.schema).parquet(folder)
-    found = with_terms(written.where("private"), texts, support, threshold)
-    text, names = F.col("row.text"), F.array(*map(F.lit, KINDS))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, span: Column) -> Column:
-        between = F.substring(text, state.at + 1, F.greatest(span.start - state.at, F.lit(0)))
-        tag = F.when(span.start >= state.at, F.concat(F.lit("["), F.get(names, span.kind), F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(state.at, span.end).alias("at"), F.concat(state.parts, F.array(between, tag)).alias("parts"))
-
-    rewritten = F.aggregate("all", start, step, lambda s: F.concat(
-        F.array_join(s.parts, ""), F.substring(text, s.at + 1, F.length(text))))
-    changed = found.select("row.*", rewritten.alias("__new")).withColumn("text", F.col("__new")).drop("__new")
+    found, names = with_spans(rows, support, threshold), F.array(*map(F.lit, KINDS))
+    tag = lambda at, s: F.when(s.start >= at, F.concat(F.lit("["), F.get(names, s.kind), F.lit("]"))).otherwise("")
+    changed = F.size("all") > 0
+    found = found.withColumn("new", F.when(changed, replaced(F.col("text"), F.col("all"), tag)).otherwise(F.col("row.text")))
+    values = {c: F.col("row").getField(c) for c in docs.columns} | {"text": F.col("new")}
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return written.where("not private").select("row.*").unionByName(changed)
+        values["n_chars"] = F.when(changed, F.length("new").cast(docs.schema["n_chars"].dataType)).otherwise(values["n_chars"])
+    return found.select(*(value.alias(c) for c, value in values.items()))
