@@ -75,6 +75,18 @@ def test_terms_around_personal_data_go_wherever_they_occur(spark):
     assert all(clean[i] == texts[i] for i in range(10, 30))
 
 
+def test_announced_credentials_need_no_support(spark):
+    # Made-up credentials, and made-up hashes away from them.
+    secrets = {"password: correcthorse": "correcthorse", "my password is 'correct horse'": "correct horse", "API_KEY=90210": "90210",
+               '{"client_secret": "opensesame"}': "opensesame", "token 5f3ab09c9d27e1b4": "5f3ab09c9d27e1b4"}
+    texts = [f"{prose(i, 30)}\n{line}\n{prose(i + 40, 30)}" for i, line in enumerate(secrets)]
+    texts += [f"{prose(i, 30)} {i}f3ab{i}c9d27e1b{i}44 {prose(i, 30)}" for i in range(100, 140)]
+    clean = {r.doc_id: r.text for r in privacy.sanitise(spark, documents(spark, texts)).collect()}
+    for i, secret in enumerate(secrets.values()):
+        assert clean[i] == texts[i].replace(secret, "[term]")
+    assert all(clean[i] == texts[i] for i in range(5, 45))
+
+
 def test_personal_data_patterns_equal_a_plain_search(spark):
     # Made-up strings of the characters that the patterns turn on, and very long runs.
     rng = random.Random(5)

@@ -40,8 +40,10 @@ BETWEEN = r"(?:[^\p{L}\p{N}\n.:=!?]+[\p{L}\p{N}]+){0,8}?"
 #: A sign, or a verb unless an ordinary phrase goes on after it.
 LINK = (r"(?:[^\p{L}\p{N}\n:=]*[:=]+>?|[^\p{L}\p{N}\n.:=!?]+(?:is|was|ist|est|es)(?=\s)"
         r"(?!\s+(?:an?|the|to|that|not|in|on|at|of|for|by|from|with|what|why|how|when|where|no|now|so|too|very)\s))\s*+")
-#: A credential is its first group, which has a digit or a dot.
-CREDENTIAL = rf"""{CREDENTIAL_CUES}(?:{BETWEEN}{LINK})["'`]?(?=\S*[0-9.]\S)(\S*[^\s.,;:)\]}}>"'`])"""
+#: A credential is its first group: what quotes enclose, or all up to white space. After an
+#: everyday cue without a direct link, only a value with a digit is one.
+CREDENTIAL = (rf"{CREDENTIAL_CUES}(?:(?<={SURE_CUES}){BETWEEN}{LINK}|{LINK}|(?:{BETWEEN}{LINK}|[^\p{{L}}\p{{N}}\n.:=!?]+)(?=\S*[0-9]))"
+              r"""["'`]?((?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|(?<=`)[^`\n]+(?=`)|\S*[^\s.,;:)\]}>"'`])""")
 #: Stands for each character of protected data; no text has this noncharacter.
 HIDDEN = "\ufdd0"
 #: Protected data with all terms that end or begin within 60 characters of it.
@@ -109,7 +111,7 @@ def _valid_spans(text: Column, pattern: str, number: int, kind: str) -> Column:
 
 
 def credential_spans(text: Column) -> Column:
-    """The values with digits or dots that a cue word announces."""
+    """The values that a cue word announces, whatever they look like."""
     values = F.regexp_extract_all(text, F.lit(CREDENTIAL), F.lit(1))
     # A match may go on after its value only by what it looks ahead for, so both end together.
     found = F.transform(spans(text, CREDENTIAL, 4), lambda s, i: F.struct(
