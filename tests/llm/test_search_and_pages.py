@@ -62,3 +62,19 @@ def test_page_text_is_the_varying_slot(spark):
     assert got[3].startswith("Title 3 Some bold & plain text ") and got[3].endswith(" End")
     assert not any(word in got[3] for word in ("Home", "Buy", "Name", "First", "©"))
     assert got[20] == got[21] == "" and got[22] == "Only page"
+
+
+def site_texts(spark, layout: str) -> list[str]:
+    """The texts of eight pages that fill a layout with a title and two parts of their own."""
+    rows = [(i, f"http://site.example/{i}", layout.format(title=f"Title {i}", first=f"first {i} " * 12, second=f"second {i} " * 8)) for i in range(8)]
+    got = html_text.extract(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    return [r.text for r in got]
+
+
+def whole_texts() -> list[str]:
+    return [" ".join([f"Title {i}", *[f"first {i}"] * 12, *[f"second {i}"] * 8]) for i in range(8)]
+
+
+def test_all_varying_parts_of_a_page_stay(spark):
+    layout = "<nav>Menu</nav><article><h1>{title}</h1><div class=content><p>{first}</div><div class=more><p>{second}</div></article>"
+    assert site_texts(spark, layout) == whole_texts()

@@ -1,9 +1,9 @@
-"""Main text of web pages by deducing each site's template.
+"""Main text of web pages, told apart from each site's template.
 
-Every element path of a page occurs so many times; paths with the same occurrences on all
-pages of a host form an equivalence class. The class of elements that come once on most
-pages is the site's template. Its elements nest, and what they leave open are slots. The
-slot that holds the site's varying text, less parts such as menus and adverts, is the main text.
+Text of more than a word at the same place on nearly all pages of a host is its template. The text that
+varies, less parts such as menus and adverts, is the main text, in page order. Names of
+classes only mark such parts where they hold the smaller share of the site's text, as
+layout wrappers bear the same words.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
+from functools import lru_cache
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,24 +29,43 @@ TAGS = re.compile(
 CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var".split())
 EMPTY = frozenset("area base col embed hr img input link meta param source track wbr br".split())
-#: Hosts whose slots, a short path each, every executor can hold.
+#: Hosts whose templates, a few numbers each, every executor can hold.
 BROADCAST_HOSTS = 200_000
 #: Elements that close an open one of the same kind.
 CLOSING = frozenset("p li dt dd tr td th option".split())
-#: Elements of running text, too small to be a template's slot.
-TEXT_TAGS = "p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd blockquote pre figure figcaption table thead tbody tr td th"
-#: Elements, and words of class, id and role, of parts that are never main text.
-ASIDE_TAGS = frozenset("head nav header footer aside form button select dialog menu iframe".split())
+#: Distinct pages from which a template can be told, and the share of them that has its texts.
+LEAST_PAGES, TEMPLATE_SHARE = 4, 0.9
+#: Elements that never hold main text; elements, and words of class, id and role, that
+#: may also wrap all of it.
+ASIDE_TAGS = frozenset("head nav footer aside button select dialog menu iframe".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer header "
     "menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split())
 
 
-def is_aside(step: str) -> bool:
-    """Whether an element, written ``tag.class-words``, holds no main text by its name."""
-    tag, *words = re.split(r"[^a-z]+", step)
-    return tag in ASIDE_TAGS or (tag not in ("html", "body", "article", "main") and not ASIDE_WORDS.isdisjoint(words))
+#: Class words that only tell of another part, and the head of an article.
+ABOUT_OTHERS = re.compile(r"\.(?:no|has|with|without)\.[a-z]+|\.(?:article|entry|page|post|story)\.header\b")
+
+
+@lru_cache(100_000)
+def asides(path: str) -> tuple[str, ...] | None:
+    """The elements on a path that hold no main text by their names, unless they wrap it; None if it is never main text."""
+    steps, found, inside = path.split("/"), [], False
+    for n, step in enumerate(steps, 1):
+        tag, *words = ABOUT_OTHERS.sub("", step).split(".")
+        if tag in ASIDE_TAGS:
+            return None
+        if tag in ("article", "main"):
+            inside = True
+        elif tag not in ("html", "body") and (not ASIDE_WORDS.isdisjoint(words) or tag == "form" or (tag == "header" and not inside)):
+            found.append("/".join(steps[:n]))
+    return tuple(found)
+
+
+def text_key(path: str, text: str) -> int:
+    """A number for a text at its place in a page."""
+    return int.from_bytes(blake2b(f"{path} {text}".encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
 
 
 def blocks(page: str) -> Iterator[tuple[str, str | None]]:
@@ -91,57 +112,59 @@ def blocks(page: str) -> Iterator[tuple[str, str | None]]:
     yield from flush()
 
 
-def page_paths(pages: DataFrame) -> DataFrame:
-    """``host``, ``page_id``, ``path``, ``times`` and ``chars`` of the elements of each page."""
+def page_parts(pages: DataFrame) -> DataFrame:
+    """``host``, ``page`` (a number for its texts) and its parts: each ``key`` of a text, or ``path`` and ``chars`` of an element.
+
+    Elements are those that may hold no main text, and the page as a whole with an empty path.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             rows = []
-            for host, page_id, page in zip(*(batch.column(c).to_pylist() for c in ("host", "page_id", "html"))):
-                times, chars = Counter(), Counter()
+            for host, page in zip(*(batch.column(c).to_pylist() for c in ("host", "html"))):
+                keys, repeatable, chars = set(), set(), Counter()
                 for path, text in blocks(page or ""):
-                    if text is None:
-                        times[path] += 1
-                    elif not any(map(is_aside, path.split("/"))):
-                        chars[path] += len(text)
-                rows.extend((host, page_id, p, times[p], chars[p]) for p in times.keys() | chars.keys())
-            kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
+                    if text is not None and (parts := asides(path)) is not None:
+                        keys.add(key := text_key(path, text))
+                        # One word, such as a heading "Summary", may recur in the articles themselves.
+                        if " " in text or len(text) >= 16:
+                            repeatable.add(key)
+                        for part in ("", *parts):
+                            chars[part] += len(text)
+                # Copies of a page are one page, or their text would seem to be the site's.
+                number = text_key("", " ".join(map(str, sorted(keys))))
+                rows.extend((host, number, key, None, None) for key in repeatable)
+                rows.extend((host, number, None, part, n) for part, n in chars.items())
+            kinds = (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], ["host", "page_id", "path", "times", "chars"])
+                [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], ["host", "page", "key", "path", "chars"])
 
-    return pages.select("host", "page_id", "html").mapInArrow(run, "host string, page_id long, path string, times long, chars long")
+    return pages.select("host", "html").mapInArrow(run, "host string, page long, key long, path string, chars long")
 
 
-def main_slots(paths: DataFrame) -> DataFrame:
-    """``host`` and ``slot``: the template element that holds the main text of the host's pages.
+def templates(parts: DataFrame) -> DataFrame:
+    """``host``, ``known`` (whether it has enough pages), ``texts`` of its template and ``wrappers`` by path.
 
-    The occurrence vector of a path is summed up in a hash, so a host of any size takes
-    one row for each path after partial aggregation. Template classes occur once a page on at least half of the pages.
+    Wrappers are elements that hold over half of the site's text, whatever their names say.
     """
-    by_path = paths.groupBy("host", "path").agg(
-        F.sum(F.xxhash64("page_id", "times").cast("decimal(20,0)")).alias("vector"),
-        F.count("*").alias("pages"), F.max("times").alias("most"), F.sum("chars").alias("chars"))
-    steps = F.split("path", "/")
-    above = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
-    held = by_path.select("host", F.explode(above).alias("path"), "chars").groupBy("host", "path").agg(F.sum("chars").alias("held"))
-    classes = by_path.where("most = 1").groupBy("host", "vector", "pages").agg(F.collect_list("path").alias("members"))
-    sizes = by_path.groupBy("host").agg(F.max("pages").alias("all_pages"), F.sum("chars").alias("all_chars"))
-    template = classes.join(sizes, "host").where("2 * pages >= all_pages").select("host", "all_chars", F.explode("members").alias("path"))
-    # The innermost template element with most of the text.
-    tag = F.split(F.element_at(F.split("path", "/"), -1), r"\.")[0]
-    inner = template.join(held, ["host", "path"]).where("2 * held > all_chars").where(~tag.isin(TEXT_TAGS.split()))
-    return inner.groupBy("host").agg(F.max_by("path", F.struct(F.size(F.split("path", "/")), "path")).alias("slot"))
-
-
-def main_text(page: str, slot: str | None) -> str:
-    """The text in ``slot``, or in the page's article or body if it has no such element."""
-    found = list(blocks(page))
-    starts = {path for path, text in found if text is None}
-    if slot not in starts:
-        named = [p for p in starts if re.search(r"(^|/)(article|main)[^/]*$", p)]
-        slot = min(named, key=lambda p: (p.count("/"), p), default="")
-    inside = lambda p: not slot or p == slot or p.startswith(slot + "/")
-    return " ".join(t for p, t in found if t is not None and inside(p) and not any(map(is_aside, p.split("/"))))
+    parts = parts.distinct()
+    held = parts.where("path is not null").groupBy("host", "path").agg(F.sum("chars").alias("chars"), F.count("*").alias("pages"))
+    whole = held.where("path = ''").select("host", F.col("chars").alias("all_chars"), F.col("pages").alias("all_pages"))
+    texts = parts.where("key is not null").groupBy("host", "key").agg(F.count("*").alias("on")).where(F.col("on") >= LEAST_PAGES * TEMPLATE_SHARE)
+    texts = texts.join(whole, "host").where((F.col("all_pages") >= LEAST_PAGES) & (F.col("on") >= TEMPLATE_SHARE * F.col("all_pages")))
+    wrappers = held.where("path <> ''").join(whole, "host").where("2 * chars > all_chars")
+    return (whole.select("host", (F.col("all_pages") >= LEAST_PAGES).alias("known"))
+            .join(texts.groupBy("host").agg(F.collect_list("key").alias("texts")), "host", "left")
+            .join(wrappers.groupBy("host").agg(F.collect_list("path").alias("wrappers")), "host", "left"))
+
+
+def main_text(page: str, known: bool | None, template: Collection[int], wrappers: Collection[str]) -> str:
+    """The text of a page without its template and asides; if that is not known, of its articles if it has any."""
+    found = [(path, text) for path, text in blocks(page) if text is not None
+             and (parts := asides(path)) is not None and not parts]
+    if not known:
+        found = [(p, t) for p, t in found if re.search(r"(^|/)(article|main)\b", p)] or found
+    return " ".join(text for path, text in found)
 
 
 def extract(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -151,17 +174,20 @@ def extract(spark: SparkSession, pages: DataFrame) -> DataFrame:
     are treated row by row.
     """
     hosted = with_canonical(pages.select("page_id", "url", "html"))
-    slots = saved(spark, main_slots(page_paths(hosted)), "page-slots")
-    if slots.count() <= BROADCAST_HOSTS:
+    parts = saved(spark, page_parts(hosted), "page-parts")
+    sites = saved(spark, templates(parts), "page-templates")
+    if sites.count() <= BROADCAST_HOSTS:
         # Else pages would be shuffled on their host, and one host may have a third of them.
-        slots = F.broadcast(slots)
+        sites = F.broadcast(sites)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            texts = [main_text(page or "", slot) for page, slot in zip(batch.column("html").to_pylist(), batch.column("slot").to_pylist())]
+            columns = (batch.column(c).to_pylist() for c in ("html", "known", "texts", "wrappers"))
+            texts = [main_text(page or "", known, set(template or ()), wrappers or ()) for page, known, template, wrappers in zip(*columns)]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    return hosted.join(slots, "host", "left").select("page_id", "url", "html", "slot").mapInArrow(run, "page_id long, url string, text string")
+    return hosted.join(sites, "host", "left").select("page_id", "url", "html", "known", "texts", "wrappers").mapInArrow(
+        run, "page_id long, url string, text string")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
