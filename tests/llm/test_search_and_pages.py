@@ -78,3 +78,8 @@ def whole_texts() -> list[str]:
 def test_all_varying_parts_of_a_page_stay(spark):
     layout = "<nav>Menu</nav><article><h1>{title}</h1><div class=content><p>{first}</div><div class=more><p>{second}</div></article>"
     assert site_texts(spark, layout) == whole_texts()
+
+
+def test_text_of_the_template_goes(spark):
+    layout = "<article><h1>{title}</h1><p>All rights are with the authors.</p><p>{first}</p><div>Read on below</div><p>{second}</p></article>"
+    assert site_texts(spark, layout) == whole_texts()

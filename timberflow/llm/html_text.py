@@ -164,7 +164,7 @@ def main_text(page: str, known: bool | None, template: Collection[int], wrappers
              and (parts := asides(path)) is not None and not parts]
     if not known:
         found = [(p, t) for p, t in found if re.search(r"(^|/)(article|main)\b", p)] or found
-    return " ".join(text for path, text in found)
+    return " ".join(text for path, text in found if not template or text_key(path, text) not in template)
 
 
 def extract(spark: SparkSession, pages: DataFrame) -> DataFrame:
