@@ -83,3 +83,9 @@ def test_all_varying_parts_of_a_page_stay(spark):
 def test_text_of_the_template_goes(spark):
     layout = "<article><h1>{title}</h1><p>All rights are with the authors.</p><p>{first}</p><div>Read on below</div><p>{second}</p></article>"
     assert site_texts(spark, layout) == whole_texts()
+
+
+def test_layout_wrappers_keep_their_text(spark):
+    layout = ("<div class='site no-sidebar'><div id=page class='header'><div class='article-header'><h1>{title}</h1></div>"
+              "<p>{first}</p><p>{second}</p><div class=ad>Buy {title}</div></div></div>")
+    assert site_texts(spark, layout) == whole_texts()

@@ -161,7 +161,7 @@ def templates(parts: DataFrame) -> DataFrame:
 def main_text(page: str, known: bool | None, template: Collection[int], wrappers: Collection[str]) -> str:
     """The text of a page without its template and asides; if that is not known, of its articles if it has any."""
     found = [(path, text) for path, text in blocks(page) if text is not None
-             and (parts := asides(path)) is not None and not parts]
+             and (parts := asides(path)) is not None and all(part in wrappers for part in parts)]
     if not known:
         found = [(p, t) for p, t in found if re.search(r"(^|/)(article|main)\b", p)] or found
     return " ".join(text for path, text in found if not template or text_key(path, text) not in template)
