@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from timberflow.llm.bpe import byte_letters, default_vocabulary, parts, slices
+from timberflow.llm.bpe import PART, byte_letters, default_vocabulary, parts, slices
 from timberflow.llm.graphs import saved
 
 #: How byte-level vocabularies split a text before they merge.
@@ -119,7 +119,7 @@ def align(docs: DataFrame, vocabulary: str, model: str) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = load_aligner(vocabulary, model)
-        for batch in slices(batches):
+        for batch in slices(batches, size=PART):
             groups, links, n_a, n_b = zip(*map(aligner.align, batch.column("text").to_pylist()))
             offsets = np.cumsum([0, *map(len, links)])
             yield pa.RecordBatch.from_arrays(

@@ -107,14 +107,17 @@ def scan(docs: DataFrame, harmless: Iterable[str] = HARMLESS) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, spans array<struct<kind:string,start:int,end:int>>")
 
 
+def _of_kind(kind: str) -> Column:
+    return F.filter("spans", lambda s: s.kind == kind)
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts and digest of the known forms, and all spans."""
-    found = scan(spark.read.parquet(f"{data_dir}/documents.parquet"))
     known = F.filter("spans", lambda s: s.kind != "entropy")
-    return found.select(
-        "doc_id", *(F.size(F.filter("spans", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in FORMS),
+    return scan(spark.read.parquet(f"{data_dir}/documents.parquet")).select(
+        "doc_id", *(F.size(_of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in FORMS),
         F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
