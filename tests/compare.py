@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "customs_reports", "hs_catalogue", "due_diligence_codes", "placebo_codes", "policy_members",
-    "law_members", "forestry_stats", "forestry_params",
+    "law_members", "forestry_stats", "forestry_params", "item_products",
 )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same, duck
-from timberflow.plans import analysis, analysis_sql, extracts, extracts_sql, markets, markets_sql, panels, panels_sql
+from timberflow.plans import analysis, analysis_sql, extracts, extracts_sql, flows, flows_sql, markets, markets_sql, panels, panels_sql
 from timberflow.plans import scopes, scopes_sql, trade, trade_sql
 
 CASES = [
@@ -80,6 +80,11 @@ CASES = [
     ("forestry_customs_reconciliation", extracts.forestry_customs_reconciliation,
      extracts_sql.FORESTRY_CUSTOMS_RECONCILIATION_SQL),
     ("land_forestry_extract", extracts.land_forestry_extract, extracts_sql.LAND_FORESTRY_EXTRACT_SQL),
+    ("reconciled_flows", flows.reconciled_flows, flows_sql.RECONCILED_FLOWS_SQL),
+    ("trade_matrix_with_domestic_flows", flows.trade_matrix_with_domestic_flows, flows_sql.TRADE_MATRIX_WITH_DOMESTIC_FLOWS_SQL),
+    ("workaround_signals", flows.workaround_signals, flows_sql.WORKAROUND_SIGNALS_SQL),
+    ("report_version_history", extracts.report_version_history, flows_sql.REPORT_VERSION_HISTORY_SQL),
+    ("expected_final_reports", extracts.expected_final_reports, flows_sql.EXPECTED_FINAL_REPORTS_SQL),
 ]
 
 

@@ -10,7 +10,7 @@ all rows never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 REPORT_KEY = ("extract", "period", "reporterCode", "flowCode", "partnerCode", "cmdCode")
@@ -37,6 +37,37 @@ def latest_revisions(reports: DataFrame, payload=VERSION_PAYLOAD) -> DataFrame:
     return latest.select(*REPORT_KEY, *[F.col(f"_v.{c}").alias(c) for c in payload])
 
 
+def version_history(reports: DataFrame) -> DataFrame:
+    """Each version of each report with the span in which it was current.
+
+    A landing opens a new version only if it changes a measure, so landing a
+    batch again adds none. ``valid_to`` is when the next version opened, null
+    for the current one. Rows are dealt once, on the report key; a report's
+    rows are only its own landings.
+    """
+    landings = (
+        reports.select(*REPORT_KEY, "batch", "landed_at", "netWgt", "primaryValue")
+        .repartition(*REPORT_KEY)
+        .groupBy(*REPORT_KEY, "landed_at")
+        .agg(F.max_by(F.struct("netWgt", "primaryValue"), "batch").alias("_measures"))
+    )
+    in_order = Window.partitionBy(*REPORT_KEY).orderBy("landed_at")
+    before = F.lag("_measures").over(in_order)
+    opened = landings.withColumn("_opens", before.isNull() | ~before.eqNullSafe(F.col("_measures"))).where("_opens")
+    return opened.select(
+        *REPORT_KEY,
+        F.row_number().over(in_order).cast("bigint").alias("version"),
+        F.col("landed_at").alias("valid_from"),
+        F.lead("landed_at").over(in_order).alias("valid_to"),
+        "_measures.netWgt", "_measures.primaryValue",
+    )
+
+
+def versions_at(history: DataFrame, moment: Column) -> DataFrame:
+    """The versions that were current at ``moment``: what a job run then would have read."""
+    return history.where((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))
+
+
 def batch_audit(reports: DataFrame) -> DataFrame:
     """Per landed batch: size, products, exact repeats, revisions and World rows."""
     sizes = reports.groupBy("batch").agg(

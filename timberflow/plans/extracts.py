@@ -8,12 +8,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from timberflow.operators import coverage, forestry, revisions
+from timberflow.operators import completeness, coverage, forestry, revisions
 from timberflow.plans.inputs import PLACEBO, REGULATED, scope_for
 from timberflow.sources import schemas, sinks
 from timberflow.sources.landing import conform, read_forestry_batches, read_landed
 from timberflow.sources.tables import read_reports, read_table, table_path
-from timberflow.storage import completed_or_fresh, job_dir
+from timberflow.storage import completed_or_fresh, job_dir, written
 
 TRADE_FLOWS = ("X", "M")
 logger = logging.getLogger(__name__)
@@ -23,6 +23,18 @@ def latest_revision_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.latest_revisions(read_reports(spark, data_dir))
 
 
+def report_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every report with the time span in which it was current."""
+    return revisions.version_history(read_reports(spark, data_dir))
+
+
+def expected_final_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each period is at the end of the last full landing year, and how many reports to expect."""
+    counts = written(spark, completeness.landing_counts(read_reports(spark, data_dir)), "landing_counts")
+    last = read_reports(spark, data_dir).agg(F.year(F.max("landed_at"))).first()[0]
+    return completeness.expected_reports(counts, (last or 0) - 1)
+
+
 def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.batch_audit(read_reports(spark, data_dir))
 

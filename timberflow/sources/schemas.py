@@ -62,6 +62,8 @@ FORESTRY_STATS = _struct(
 
 FORESTRY_PARAMS = _struct(("par", S), ("code", S), ("label", S))
 
+ITEM_PRODUCTS = _struct(("item_code", S), ("heading", S))
+
 TABLES: dict[str, T.StructType] = {
     "customs_reports": CUSTOMS_REPORTS,
     "hs_catalogue": HS_CATALOGUE,
@@ -71,6 +73,7 @@ TABLES: dict[str, T.StructType] = {
     "law_members": LAW_MEMBERS,
     "forestry_stats": FORESTRY_STATS,
     "forestry_params": FORESTRY_PARAMS,
+    "item_products": ITEM_PRODUCTS,
 }
 
 # Output layouts that are written and read back.

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,6 +39,13 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/jobs/{job}/{uuid.uuid4().hex}"
 
 
+def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back, for tables that are used several times."""
+    folder = job_dir(spark, name)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
     jvm = spark.sparkContext._jvm
