@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import defaultdict
 
@@ -11,8 +12,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, odd_documents, prose
-from timberflow.llm import packing, rollups
-from timberflow.llm.bpe import TextDecoder, default_vocabulary, encode_decode, load_encoder
+from timberflow.llm import bpe, packing, rollups
+from timberflow.llm.bpe import TextDecoder, default_vocabulary, encode_decode, load_encoder, token_digests
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 
@@ -23,7 +24,7 @@ def library():
 
 
 def encoded(text: str) -> list[int]:
-    return [int(i) for _, part, _ in load_encoder(default_vocabulary(BYTES)).encode([text]) for i in part.split(",") if i]
+    return [i for ids in load_encoder(default_vocabulary(BYTES)).encode(text) for i in ids]
 
 
 @settings(max_examples=200, deadline=None)
@@ -39,6 +40,16 @@ def test_long_pieces_are_stable_before_the_lookahead(library):
     assert encoded(text) == library[BYTES].encode(text, add_special_tokens=False).ids
 
 
+def test_parts_of_any_size_give_the_ids_of_the_whole_text(library, monkeypatch):
+    # Made-up texts with and without places to cut, and pieces longer than a part.
+    monkeypatch.setattr(bpe, "PART", 64)
+    monkeypatch.setattr(bpe.parts, "__defaults__", (64,))
+    rng = random.Random(8)
+    pool = [*"  \n\t\u3000\x85ab'!9漢", "\n\n", "the", " of", "er" * 40, " " * 90, "<|endoftext|>"]
+    for text in ("".join(rng.choices(pool, k=rng.randint(1, 120))) for _ in range(1500)):
+        assert encoded(text) == library[BYTES].encode(text, add_special_tokens=False).ids, text
+
+
 def test_decoder_waits_for_whole_characters():
     decoder = TextDecoder()
     parts = [decoder.feed(bytes([b])) for b in "é漢😀".encode()]
@@ -51,6 +62,9 @@ def test_every_row_is_encoded_and_decoded(spark, library):
     got = encode_decode(docs, default_vocabulary(BYTES)).collect()
     assert sorted(r.decoded for r in got) == sorted(r.text or "" for r in docs.collect())
     assert all(r.n_tokens == len(library[BYTES].encode(r.decoded, add_special_tokens=False).ids) for r in got)
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    digests = token_digests(docs, default_vocabulary(BYTES)).collect()
+    assert sorted(tuple(r)[1:] for r in digests) == sorted((r.n_tokens, digest(r.ids), digest(r.decoded)) for r in got)
     assert encode_decode(docs.limit(0), default_vocabulary(BYTES)).count() == 0
 
 

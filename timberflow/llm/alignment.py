@@ -24,11 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from timberflow.llm.bpe import PART, byte_letters, default_vocabulary, parts, slices
+from timberflow.llm.bpe import PART, SPLIT, byte_letters, default_vocabulary, parts, slices
 from timberflow.llm.graphs import saved
 
-#: How byte-level vocabularies split a text before they merge.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A link is one number: the first token's id in the upper, the second's in the lower 32 bits.
 SHIFT = 32
 

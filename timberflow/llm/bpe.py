@@ -1,8 +1,10 @@
 """Byte-level BPE as a streaming transducer with bounded lookahead, and its inverse.
 
-A merge list fixes how far to the right a token can depend on the text: the sufficient
-lookahead. A token that ends at least that far before the end of what has been read is
-stable and is emitted, so a text of any length is encoded in constant memory. Tokens are
+A text is read in parts and its tokens are emitted as soon as they are stable, whatever
+follows. No token crosses the start of a word, so all tokens before it are stable. Within a
+run that never ends a word, the merge list fixes how far to the right a token can depend on
+the text: a token that ends at least this sufficient lookahead before the end of what has
+been read is stable. So a text of any length is encoded in constant memory. Tokens are
 turned back into text by a byte-to-text state machine that holds back incomplete characters.
 """
 
@@ -10,26 +12,25 @@ from __future__ import annotations
 
 import codecs
 import functools
+import hashlib
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 SPACE = "\t-\r \x85\xa0  -     　"
-#: A blank with the following run of other characters, or white space; no token crosses their bounds.
-UNITS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-#: The split pattern of the vocabulary, within a unit.
-PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+""")
-#: Units up to this many characters are remembered for later texts, and at most so many of them.
-SHORT, REMEMBERED = 48, 400_000
-#: Characters encoded at a time.
+#: How the vocabulary splits a text into pieces that no token crosses.
+SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
+         r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
+#: Characters encoded at a time; a longer piece is encoded by the window.
 PART = 1 << 20
 NONE = np.iinfo(np.int64).max
 
@@ -52,7 +53,7 @@ class BytePairEncoder:
         self.token_bytes = {i: bytes(letters[c] for c in t) for t, i in vocab.items()}
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.token_bytes |= {i: t.encode() for t, i in self.special.items()}
-        self.decimal = {i: str(i) for i in self.token_bytes}
+        self.decimal = [f"{i}" for i in range(max(self.token_bytes) + 1)]
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.rules = [(vocab[a], vocab[b], vocab[a + b]) for a, b in merges]
         left, right, made = np.array(self.rules, np.int64).reshape(-1, 3).T
@@ -63,8 +64,11 @@ class BytePairEncoder:
         for letter, byte in letters.items():
             self.single[byte] = vocab[letter]
         self.lookahead = self._lookahead()
-        self.known_ids: dict[str, str] = {}
-        self.known_bytes: dict[str, bytes] = {}
+        if (made[1:] <= made[:-1]).any():
+            raise ValueError(f"the ids of {path} don't follow its merge list")
+        #: Encodes whole pieces; merges by id, which is their order.
+        self.pieces = tiktoken.Encoding("pieces", pat_str=SPLIT, special_tokens=self.special,
+                                        mergeable_ranks={b: i for i, b in self.token_bytes.items() if i not in self.special.values()})
         self._specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
 
     def _lookahead(self) -> int:
@@ -147,54 +151,36 @@ class BytePairEncoder:
                 at += size
                 seen = seen[size:]
 
-    def _learn(self, units: set[str]) -> None:
-        """Encodes units and remembers their ids, as text, and the bytes that these stand for."""
-        short = [u for u in units if len(u) <= SHORT]
-        pieces = [PIECES.findall(u) for u in short]
-        found = self.encode_pieces([p.encode() for own in pieces for p in own])
-        at = 0
-        for unit, own in zip(short, pieces):
-            ids = found[at] if len(own) == 1 else [i for f in found[at : at + len(own)] for i in f]
-            at += len(own)
-            self._remember(unit, ids)
-        for unit in units.difference(short):
-            self._remember(unit, [i for p in PIECES.findall(unit) for i in self.encode_long(p.encode())])
-
-    def _remember(self, unit: str, ids: list[int]) -> None:
-        self.known_ids[unit] = ",".join(map(self.decimal.__getitem__, ids))
-        self.known_bytes[unit] = b"".join(map(self.token_bytes.__getitem__, ids))
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[int, str, bytes]]:
-        """(index of the text, comma-joined ids, their bytes) for successive parts of the texts."""
-        waiting: list[tuple[int, list[str]]] = []
-        size = 0
-        for row, text in enumerate(texts):
-            for section in self._specials.split(text) if self._specials else [text]:
-                if section in self.special:
-                    waiting.append((row, [section]))
-                    continue
-                for part in parts(section):
-                    waiting.append((row, UNITS.findall(part)))
-                    size += len(part)
-                    if size >= 4 * PART:
-                        yield from self._flush(waiting)
-                        waiting, size = [], 0
-        yield from self._flush(waiting)
-
-    def _flush(self, waiting: list[tuple[int, list[str]]]) -> Iterator[tuple[int, str, bytes]]:
-        missing = set().union(*(units for _, units in waiting)).difference(self.known_ids)
-        if len(self.known_ids) + len(missing) > REMEMBERED:
-            self.known_ids.clear()
-            self.known_bytes.clear()
-            missing = set().union(*(units for _, units in waiting))
-        for name in missing.intersection(self.special):
-            self._remember(name, [self.special[name]])
-        self._learn(missing.difference(self.special))
-        for row, units in waiting:
-            yield row, ",".join(map(self.known_ids.__getitem__, units)), b"".join(map(self.known_bytes.__getitem__, units))
-        for unit in missing:
-            if len(unit) > SHORT:
-                del self.known_ids[unit], self.known_bytes[unit]
+    def encode(self, text: str) -> Iterator[Sequence[int]]:
+        """Token ids of successive parts of a text; special tokens written out in it become their ids."""
+        for section in self._specials.split(text) if self._specials else [text]:
+            if section in self.special:
+                yield [self.special[section]]
+                continue
+            for part in parts(section):
+                if len(part) <= 2 * PART:
+                    yield self.pieces.encode_ordinary(part)
+                else:
+                    yield from self._encode_unbroken(part)
+
+    def _encode_unbroken(self, text: str) -> Iterator[Sequence[int]]:
+        """Token ids of a long text that has no single blanks between words to cut it at."""
+        start = end = 0
+        # White space after ``end``. At the end of what is encoded it would be one piece, so each goes alone.
+        spaces: list[str] = []
+        for piece in regex.finditer(SPLIT, text):
+            if len(piece[0]) > PART:
+                yield from map(self.pieces.encode_ordinary, (text[start:end], *spaces))
+                yield from batched(self.encode_long(piece[0].encode()), PART)
+                start, end, spaces = piece.end(), piece.end(), []
+            elif re.match(f"[{SPACE}]", piece[0][-1]):
+                spaces.append(piece[0])
+            else:
+                end, spaces = piece.end(), []
+                if end - start > PART:
+                    yield self.pieces.encode_ordinary(text[start:end])
+                    start = end
+        yield from map(self.pieces.encode_ordinary, (text[start:end], *spaces))
 
 
 def parts(text: str, size: int = PART) -> Iterator[str]:
@@ -251,29 +237,42 @@ def encode_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
     text become their own ids. Rows with repeated or null ids are encoded row by row.
     """
 
+    def results(encoder: BytePairEncoder, text: str) -> tuple[int, str, str]:
+        parts, decoder = [ids for ids in encoder.encode(text) if ids], TextDecoder()
+        decoded = [decoder.feed(encoder.pieces.decode_bytes(ids)) for ids in parts]
+        return sum(map(len, parts)), ",".join(encoder.decimal[i] for ids in parts for i in ids), "".join(decoded) + decoder.feed(b"", True)
+
+    return _each_text(docs, vocabulary, results, ("ids", "decoded"))
+
+
+def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """As :func:`encode_decode`, with the SHA-256 digests of both texts, which are never held whole."""
+
+    def results(encoder: BytePairEncoder, text: str) -> tuple[int, str, str]:
+        n, ids_digest, text_digest, decoder = 0, hashlib.sha256(), hashlib.sha256(), TextDecoder()
+        for ids in encoder.encode(text):
+            if ids:
+                ids_digest.update(((("," if n else "") + ",".join(map(encoder.decimal.__getitem__, ids))).encode()))
+                text_digest.update(decoder.feed(encoder.pieces.decode_bytes(ids)).encode())
+                n += len(ids)
+        text_digest.update(decoder.feed(b"", True).encode())
+        return n, ids_digest.hexdigest(), text_digest.hexdigest()
+
+    return _each_text(docs, vocabulary, results, ("ids_sha256", "decoded_sha256"))
+
+
+def _each_text(docs: DataFrame, vocabulary: str, results, names: tuple[str, str]) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(vocabulary)
         for batch in slices(batches):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            parts_of = [[] for _ in texts]
-            decoders = [TextDecoder() for _ in texts]
-            back = [[] for _ in texts]
-            for row, part, data in encoder.encode(texts):
-                if part:
-                    parts_of[row].append(part)
-                    back[row].append(decoders[row].feed(data))
-            ids = [",".join(p) for p in parts_of]
-            decoded = ["".join(b) + d.feed(b"", True) for b, d in zip(back, decoders)]
-            counts = [i.count(",") + 1 if i else 0 for i in ids]
+            counts, *texts = zip(*(results(encoder, text or "") for text in batch.column("text").to_pylist()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
-                ["doc_id", "n_tokens", "ids", "decoded"])
+                [batch.column("doc_id"), pa.array(counts, pa.int64()), *(pa.array(t, pa.string()) for t in texts)],
+                ["doc_id", "n_tokens", *names])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids string, decoded string")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, n_tokens long, {names[0]} string, {names[1]} string")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return encode_decode(docs, default_vocabulary("byte_bpe_50k.json")).select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return token_digests(spark.read.parquet(f"{data_dir}/documents.parquet"), default_vocabulary("byte_bpe_50k.json"))

@@ -30,9 +30,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, version: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(vocabulary)
         for batch in slices(batches):
-            counts = [0] * batch.num_rows
-            for row, ids, _ in encoder.encode([t or "" for t in batch.column("text").to_pylist()]):
-                counts[row] += ids.count(",") + 1 if ids else 0
+            counts = [sum(map(len, encoder.encode(text or ""))) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("doc_id", "source", "lang")), pa.array(counts, pa.int64())],
                 ["doc_id", "source", "lang", "tokens"])
