@@ -89,3 +89,22 @@ def test_layout_wrappers_keep_their_text(spark):
     layout = ("<div class='site no-sidebar'><div id=page class='header'><div class='article-header'><h1>{title}</h1></div>"
               "<p>{first}</p><p>{second}</p><div class=ad>Buy {title}</div></div></div>")
     assert site_texts(spark, layout) == whole_texts()
+
+
+def test_names_within_an_article_keep_its_text(spark):
+    layout = ("<article><h1 class='share'>{title}</h1><section id='social-history'><p class='share-price'>{first}</section>"
+              "<h2 id='related-work' data-id='comment'>{second}</h2></article>")
+    assert site_texts(spark, layout) == whole_texts()
+
+
+def test_varying_parts_beside_the_article_go(spark):
+    layout = ("<h1>{title}</h1><div class='trending'>Read {title}</div><article><p>{first}</p><div class='share'>Share {title}</div><p>{second}</p>"
+              "<article class='comment'>I liked {title}</article></article><div class='talk'>Wrong, {title}!</div>")
+    assert site_texts(spark, layout) == whole_texts()
+
+
+def test_replies_go_without_an_article_element(spark):
+    layout = "<div><h1>{title}</h1><p>{first}</p><p>{second}</p></div><section class='replies'><p>Wrong, {title}!</p></section><div class='trending'>{title}</div>"
+    assert site_texts(spark, layout) == whole_texts()
+    empty = spark.createDataFrame([], "page_id long, url string, html string")
+    assert html_text.extract(spark, empty).count() == 0

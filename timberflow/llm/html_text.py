@@ -1,9 +1,10 @@
 """Main text of web pages, told apart from each site's template.
 
 Text of more than a word at the same place on nearly all pages of a host is its template. The text that
-varies, less parts such as menus and adverts, is the main text, in page order. Names of
-classes only mark such parts where they hold the smaller share of the site's text, as
-layout wrappers bear the same words.
+varies, less parts such as menus and adverts, is the main text, in page order. Where pages
+mark their article, only that and a headline count. Names of classes only mark other parts
+where they hold the smaller share of the site's text, as layout wrappers bear the same
+words; within an article a name has to be such a word as a whole.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from timberflow.llm.url_filters import with_canonical
 TAGS = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
-CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+CLASS = re.compile(r"""(?<![\w:-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var".split())
 EMPTY = frozenset("area base col embed hr img input link meta param source track wbr br".split())
 #: Hosts whose templates, a few numbers each, every executor can hold.
@@ -40,29 +41,46 @@ LEAST_PAGES, TEMPLATE_SHARE = 4, 0.9
 ASIDE_TAGS = frozenset("head nav footer aside button select dialog menu iframe".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer header "
-    "menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar widget".split())
+    "menu modal nav navbar navigation newsletter notice popular popup promo recommended related replies responses share sharing "
+    "sidebar social sponsor sponsored subscribe teaser toolbar trending widget".split())
 
 
-#: Class words that only tell of another part, and the head of an article.
-ABOUT_OTHERS = re.compile(r"\.(?:no|has|with|without)\.[a-z]+|\.(?:article|entry|page|post|story)\.header\b")
+#: Names that only tell of another part, and the head of an article.
+ABOUT_OTHERS = re.compile(r"(?:no|has|with|without)[-_].*|(?:article|entry|page|post|story)[-_]header")
+#: Elements that are text themselves, whatever they are called.
+TEXT_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
+#: The share of a page's text from which its articles are all of the main text.
+ARTICLE_SHARE = 0.2
 
 
 @lru_cache(100_000)
 def asides(path: str) -> tuple[str, ...] | None:
     """The elements on a path that hold no main text by their names, unless they wrap it; None if it is never main text."""
-    steps, found, inside = path.split("/"), [], False
+    steps, found, inside, article = path.split("/"), [], False, False
     for n, step in enumerate(steps, 1):
-        tag, *words = ABOUT_OTHERS.sub("", step).split(".")
+        tag, *names = step.split(".")
         if tag in ASIDE_TAGS:
             return None
-        if tag in ("article", "main"):
-            inside = True
-        elif tag not in ("html", "body") and (not ASIDE_WORDS.isdisjoint(words) or tag == "form" or (tag == "header" and not inside)):
+        words = {word for name in names if not ABOUT_OTHERS.fullmatch(name) for word in ([name] if article else re.split("[-_]", name))}
+        if tag not in ("html", "body", "article", "main") and tag not in TEXT_TAGS and (
+                not ASIDE_WORDS.isdisjoint(words) or tag == "form" or (tag == "header" and not inside)):
             found.append("/".join(steps[:n]))
+        # An article in an article is a reader's comment if it is called one.
+        if tag == "article" and article and not ASIDE_WORDS.isdisjoint(words):
+            return None
+        article |= tag == "article"
+        inside |= tag in ("article", "main")
     return tuple(found)
 
 
+def in_articles(found: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The texts of a page's articles and its headline, if these hold enough of its text; else all."""
+    articles = [(p, t) for p, t in found if re.search(r"(^|/)article\b", p)]
+    if not articles or sum(len(t) for _, t in articles) < ARTICLE_SHARE * sum(len(t) for _, t in found):
+        return found
+    return [(p, t) for p, t in found if re.search(r"(^|/)(article\b|h1\b[^/]*$)", p)]
+
+
 def text_key(path: str, text: str) -> int:
     """A number for a text at its place in a page."""
     return int.from_bytes(blake2b(f"{path} {text}".encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
@@ -104,7 +122,8 @@ def blocks(page: str) -> Iterator[tuple[str, str | None]]:
                 del open_tags[last:]
         if not tag[2]:
             words = " ".join(a or b or c for a, b, c in CLASS.findall(tag[4])) if tag[4] else ""
-            open_tags.append((name, ".".join([name, *re.findall("[a-z]+", words.lower())])))
+            # Numbers differ from page to page.
+            open_tags.append((name, ".".join([name, *re.sub(r"[^a-z\s_-]+", "", words.lower()).split()])))
         path = "/".join(step for _, step in open_tags)
         if not tag[2]:
             yield path, None
@@ -164,7 +183,7 @@ def main_text(page: str, known: bool | None, template: Collection[int], wrappers
              and (parts := asides(path)) is not None and all(part in wrappers for part in parts)]
     if not known:
         found = [(p, t) for p, t in found if re.search(r"(^|/)(article|main)\b", p)] or found
-    return " ".join(text for path, text in found if not template or text_key(path, text) not in template)
+    return " ".join(text for path, text in in_articles(found) if not template or text_key(path, text) not in template)
 
 
 def extract(spark: SparkSession, pages: DataFrame) -> DataFrame:
