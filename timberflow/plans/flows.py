@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timberflow.functions.exprs import ROUGH_WOOD_PREFIX
-from timberflow.operators import cleaning, reconciliation, revisions
+from timberflow.operators import balancing, cleaning, reconciliation, revisions
 from timberflow.operators.synthetic_control import synthetic_control
 from timberflow.plans.inputs import REGULATED, regulated_scope
 from timberflow.sources.tables import read_reports, read_table
-from timberflow.storage import written
+from timberflow.storage import job_dir, written
 
 CLEANED_PAYLOAD = ("reporterISO", "reporterDesc", "partnerISO", "partnerDesc", "netWgt", "primaryValue")
 
@@ -48,6 +48,23 @@ def workaround_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.workaround_shares(flows, _matrix(spark, data_dir, flows), scope, ROUGH_WOOD_PREFIX)
 
 
+def flows_balanced_to_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reconciled flows scaled to the World totals that exporters and importers declared.
+
+    Export totals that no flow can carry and the share to which each import
+    total is met are written beside the balanced flows.
+    """
+    out = out_dir or job_dir(spark, "flows_balanced_to_totals")
+    flows = written(spark, reconciled_flows(spark, data_dir).where("value > 0").drop("value_exp", "value_imp"), "positive_flows")
+    latest = revisions.latest_revisions(read_reports(spark, data_dir), ("reporterISO", "partnerISO", "primaryValue"))
+    totals = written(spark, balancing.declared_totals(latest), "declared_totals")
+    balancing.balance(flows, totals).write.parquet(f"{out}/flows")
+    balanced = spark.read.parquet(f"{out}/flows")
+    balancing.unplaced_totals(flows, totals).write.parquet(f"{out}/unplaced_export_totals")
+    balancing.missed_totals(balanced, totals).write.parquet(f"{out}/import_totals")
+    return balanced
+
+
 def synthetic_control_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import path of each law's members against a mix of countries without a law that moved alike before."""
     imports = current_trade(spark, data_dir, REGULATED, ("M",)).select("reporter_iso", "period", F.col("primary_value").alias("value"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from timberflow.functions.exprs import ROUGH_WOOD_PREFIX
 from timberflow.functions.naming import snake_name
-from timberflow.operators import cleaning, discrepancy, mirror
+from timberflow.operators import cleaning, discrepancy, mirror, uncertainty
 from timberflow.operators.profiling import profile_columns
 from timberflow.plans.inputs import REGULATED, cleaned
 from timberflow.sources import schemas, sinks
@@ -94,6 +94,22 @@ def discrepancy_index_skip_zero(spark: SparkSession, data_dir: str) -> DataFrame
     return discrepancy_index_table(spark, data_dir, on_zero="skip").orderBy(*discrepancy.index_order())
 
 
+def rough_wood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score of each rough-wood mirror row, null where both sides declared nothing."""
+    return mirror_table(spark, data_dir, prefix=ROUGH_WOOD_PREFIX).select("exporter_iso", "period", discrepancy.score("skip").alias("score"))
+
+
+def discrepancy_index_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discrepancy index per exporter with a 95 % interval from resampling its flows."""
+    return uncertainty.index_intervals(rough_wood_scores(spark, data_dir))
+
+
+def declaration_gap_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years in which each exporter's mean declaration gap shifted to a new level."""
+    gaps = rough_wood_scores(spark, data_dir).groupBy("exporter_iso", "period").agg(F.avg("score").alias("gap"))
+    return uncertainty.gap_breaks(gaps)
+
+
 def index_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return discrepancy.rank_exporters(discrepancy_index_table(spark, data_dir))
 
