@@ -87,6 +87,14 @@ def test_announced_credentials_need_no_support(spark):
     assert all(clean[i] == texts[i] for i in range(5, 45))
 
 
+def test_ordinary_words_after_a_cue_stay(spark):
+    texts = ["Our password policy was strict last year.", "The password manager is slow.", "The secret: patience and good wood.",
+             "A token 10 of them, a secret 2019-2020 plan.", "The token is gone. Whose password is it?"]
+    texts = [f"{prose(i, 30)}\n{line}\n{prose(i + 40, 30)}" for i, line in enumerate(texts)]
+    clean = {r.doc_id: r.text for r in privacy.sanitise(spark, documents(spark, texts)).collect()}
+    assert clean == dict(enumerate(texts))
+
+
 def test_personal_data_patterns_equal_a_plain_search(spark):
     # Made-up strings of the characters that the patterns turn on, and very long runs.
     rng = random.Random(5)

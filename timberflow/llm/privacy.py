@@ -37,12 +37,16 @@ SURE_CUES, CUES = r"(?:password|passwd|api[\x20_-]?key|access[\x20_-]?key)", r"(
 CREDENTIAL_CUES = rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{SURE_CUES}|{CUES})(?![\p{{L}}\p{{N}}])"
 #: Up to eight words of the same sentence between a cue and what links it to its value.
 BETWEEN = r"(?:[^\p{L}\p{N}\n.:=!?]+[\p{L}\p{N}]+){0,8}?"
-#: A sign, or a verb unless an ordinary phrase goes on after it.
-LINK = (r"(?:[^\p{L}\p{N}\n:=]*[:=]+>?|[^\p{L}\p{N}\n.:=!?]+(?:is|was|ist|est|es)(?=\s)"
-        r"(?!\s+(?:an?|the|to|that|not|in|on|at|of|for|by|from|with|what|why|how|when|where|no|now|so|too|very)\s))\s*+")
-#: A credential is its first group: what quotes enclose, or all up to white space. After an
-#: everyday cue without a direct link, only a value with a digit is one.
-CREDENTIAL = (rf"{CREDENTIAL_CUES}(?:(?<={SURE_CUES}){BETWEEN}{LINK}|{LINK}|(?:{BETWEEN}{LINK}|[^\p{{L}}\p{{N}}\n.:=!?]+)(?=\S*[0-9]))"
+#: What links a cue to its value: a sign, or a verb unless an ordinary phrase goes on after it.
+SIGN = r"[^\p{L}\p{N}\n:=]*[:=]+>?\s*+"
+VERB = (r"[^\p{L}\p{N}\n.:=!?]+(?:is|was|ist|est|es)(?=\s)"
+        r"(?!\s+(?:an?|the|to|that|not|in|on|at|of|for|by|from|with|what|why|how|when|where|no|now|so|too|very)\s)\s*+")
+#: After a sure cue with its sign, and after any with "=", everything is a credential. Else its
+#: value has to look like one: quoted, or with a digit, as ordinary words follow such cues too.
+QUOTED, WITH_DIGIT, IDENTIFIER = r"""(?=["'`])""", r"(?=\S{4})(?=\S*[0-9])", r"(?=\S{8})(?=\S*[0-9])(?=\S*\p{L})"
+#: A credential is its first group: what quotes enclose, or all up to white space.
+CREDENTIAL = (rf"{CREDENTIAL_CUES}(?:(?<={SURE_CUES})(?:{SIGN}|{VERB}{QUOTED})|[^\p{{L}}\p{{N}}\n:=]*=+>?\s*+"
+              rf"""|{SIGN}(?=["'`][^\s"'`]+["'`])|{BETWEEN}(?:{SIGN}|{VERB}){WITH_DIGIT}|[^\p{{L}}\p{{N}}\n.:=!?]+{IDENTIFIER})"""
               r"""["'`]?((?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|(?<=`)[^`\n]+(?=`)|\S*[^\s.,;:)\]}>"'`])""")
 #: Stands for each character of protected data; no text has this noncharacter.
 HIDDEN = "\ufdd0"
