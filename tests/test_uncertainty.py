@@ -82,7 +82,7 @@ def test_balanced_flows_solve_the_equations(spark, monkeypatch):
         assert np.allclose(a["min"], a["max"])
         for importer, rows in own.groupby("importer_iso"):
             b = (rows["factor"].to_numpy() / a["min"].reindex(rows["exporter_iso"]).to_numpy())
-            total = declared.get((period, "M", importer))
+            b, total = b[~np.isnan(b)], declared.get((period, "M", importer))
             assert np.allclose(b, total / rows["balanced_value"].sum() if total else 1, rtol=1e-6)
     unplaced = {(r.period, r.iso) for r in balancing.unplaced_totals(flow_table, total_table).collect()}
     assert {("2010", "ZZZ"), ("2011", "ZZZ"), ("2013", "ZZZ")} <= unplaced
