@@ -77,6 +77,7 @@ def test_packed_pieces_hold_every_token_once(spark, library):
         by_doc[r.doc_id].append(r)
         by_sequence[r.sequence_id].append(r)
     assert by_doc.keys() == texts.keys()
+    assert packing.pack_documents(docs.limit(0), default_vocabulary(WORDS)).count() == 0
     for doc_id, pieces in by_doc.items():
         pieces.sort(key=lambda r: r.start)
         ids = library[WORDS].encode(texts[doc_id], add_special_tokens=False).ids + [packing.END]
@@ -88,6 +89,20 @@ def test_packed_pieces_hold_every_token_once(spark, library):
         assert total <= 512 and total & (total - 1) == 0
 
 
+def test_most_documents_stay_whole():
+    rng = random.Random(9)
+    packer = packing.Packer(4096, iter(range(10**6)))
+    sizes = [int(min(rng.lognormvariate(6, 1), 9000)) + 1 for _ in range(3000)]
+    rows = [r for i, n in enumerate(sizes) for r in packer.add(i, bytes(4 * n))] + list(packer.finish())
+    pieces, lengths = defaultdict(int), defaultdict(int)
+    for doc_id, _, length, _, _, sequence, _ in rows:
+        pieces[doc_id] += 1
+        lengths[sequence] += length
+    assert sum(lengths.values()) == sum(sizes)
+    assert sum(n != 4096 for n in lengths.values()) <= 12
+    assert sum(pieces[i] == 1 for i, n in enumerate(sizes) if n <= 4096) > 0.8 * len(sizes)
+
+
 def test_batches_count_once_and_revisions_replace(spark, tmp_path):
     vocabulary, store = default_vocabulary(BYTES), str(tmp_path / "totals")
     old = rollups.count_tokens(documents(spark, [prose(1, 50), prose(2, 60), None]), vocabulary, "v1").cache()

@@ -1,10 +1,11 @@
 """Packing of tokenised documents into training sequences by harmonic classes.
 
-Class j holds pieces of ``capacity / 2**j`` tokens, and a sequence of that class takes
-exactly ``2**j`` of them. A document is cut into whole sequences and, for what is left,
-one piece for each binary digit of its length. Every worker fills its sequences alone,
-without a shuffle. What remains open at its end is closed in groups whose total is a
-power of two, a length that needs no padding.
+Class k holds documents of more than ``capacity / (k + 1)`` and at most ``capacity / k``
+tokens, and a sequence of that class takes exactly ``k`` of them, whole. What is left of it is
+filled from a small stock of documents, the only ones that are cut, so there is no padding.
+Longer documents first fill sequences of their own. Every worker fills its sequences alone,
+without a shuffle. What remains open at its end is joined and cut into full sequences and,
+for the last of it, lengths that are powers of two, which need no padding either.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections import deque
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -104,45 +106,65 @@ def load_words(path: str) -> WordTokenizer:
 
 
 class Packer:
-    """Fills the sequences of one worker; ``numbers`` gives their ids."""
+    """Fills the sequences of one worker; ``numbers`` gives their ids.
+
+    A document, or what is left of it, is kept as its id, start, ids from there and whole length.
+    """
 
     def __init__(self, capacity: int, numbers: Iterator[int]):
         self.capacity, self.numbers = capacity, numbers
         self.open: dict[int, list[tuple]] = {}
-
-    def cut(self, n: int) -> Iterator[int]:
-        """Lengths of the pieces of a document of ``n`` tokens."""
-        for _ in range(n // self.capacity):
-            yield self.capacity
-        size = self.capacity
-        while size := size // 2:
-            if n % self.capacity & size:
-                yield size
+        self.stock: deque[tuple] = deque()
+        self.in_stock = 0
 
     def add(self, doc_id: int | None, ids: bytes) -> Iterator[tuple]:
-        """Puts a document's pieces into sequences; yields the rows of those that are full."""
+        """Takes a document; yields the pieces of all sequences that it fills."""
         total = len(ids) // 4
-        start = 0
-        for size in self.cut(total):
-            waiting = self.open.setdefault(size, [])
-            waiting.append((doc_id, start, size, ids[4 * start : 4 * (start + size)], total))
-            start += size
-            if len(waiting) * size == self.capacity:
-                yield from self.close(waiting, size)
-                self.open[size] = []
-
-    def close(self, pieces: list[tuple], size: int) -> Iterator[tuple]:
-        number = next(self.numbers)
-        for k, piece in enumerate(pieces):
-            yield (*piece, number, k * size)
+        whole = total - total % self.capacity
+        for start in range(0, whole, self.capacity):
+            yield from self.sequence([(doc_id, start, ids[4 * start : 4 * (start + self.capacity)], total)])
+        size = total - whole
+        if not size:
+            return
+        rest = (doc_id, whole, ids[4 * whole :], total)
+        # No sequence lacks more than half when it has its documents, so it can always be filled.
+        if 2 * self.in_stock < self.capacity:
+            self.stock.append(rest)
+            self.in_stock += size
+            return
+        count = self.capacity // size
+        waiting = self.open.setdefault(count, [])
+        waiting.append(rest)
+        if len(waiting) == count:
+            del self.open[count]
+            yield from self.sequence(waiting + self.take(self.capacity - sum(len(p[2]) for p in waiting) // 4))
+
+    def take(self, size: int) -> list[tuple]:
+        """Pieces from the stock with ``size`` tokens together."""
+        taken = []
+        self.in_stock -= size
+        while size:
+            doc_id, start, ids, total = self.stock.popleft()
+            taken.append((doc_id, start, ids[: 4 * size], total))
+            if len(ids) > 4 * size:
+                self.stock.appendleft((doc_id, start + size, ids[4 * size :], total))
+            size -= len(taken[-1][2]) // 4
+        return taken
+
+    def sequence(self, pieces: list[tuple]) -> Iterator[tuple]:
+        number, offset = next(self.numbers), 0
+        for doc_id, start, ids, total in pieces:
+            yield doc_id, start, len(ids) // 4, ids, total, number, offset
+            offset += len(ids) // 4
 
     def finish(self) -> Iterator[tuple]:
-        """Closes open sequences in groups of a power of two of equal pieces."""
-        for size, pieces in self.open.items():
-            while pieces:
-                group = 1 << (len(pieces).bit_length() - 1)
-                yield from self.close(pieces[:group], size)
-                pieces = pieces[group:]
+        """Packs what is left, cut into full sequences and one for each binary digit of the rest."""
+        for _, waiting in sorted(self.open.items()):
+            self.stock.extend(waiting)
+            self.in_stock += sum(len(p[2]) for p in waiting) // 4
+        self.open.clear()
+        while self.in_stock:
+            yield from self.sequence(self.take(min(self.capacity, 1 << (self.in_stock.bit_length() - 1))))
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
