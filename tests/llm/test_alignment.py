@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
@@ -73,5 +74,7 @@ def test_corpus_counts_of_links(spark, plain):
         if r.doc_id is not None:
             own = links[r.doc_id]
             assert (r.n_best, r.count_sum) == (sum(counts[x] == best[x % 2**SHIFT] for x in own), sum(counts[x] for x in own))
+    digests = align(docs, *FILES, digest=True)
+    assert sorted(r.groups for r in digests.collect()) == sorted(r.groups and hashlib.sha256(r.groups.encode()).hexdigest() for r in aligned.collect())
     nothing = align(docs.limit(0), *FILES)
     assert with_support(nothing, link_counts(nothing)).count() == 0

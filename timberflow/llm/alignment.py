@@ -13,6 +13,7 @@ which token of one vocabulary stands for which of the other.
 from __future__ import annotations
 
 import functools
+import hashlib
 import json
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
@@ -105,12 +106,13 @@ def load_aligner(vocabulary: str, model: str) -> Aligner:
     return Aligner(vocabulary, model)
 
 
-def align(docs: DataFrame, vocabulary: str, model: str) -> DataFrame:
+def align(docs: DataFrame, vocabulary: str, model: str, digest: bool = False) -> DataFrame:
     """``doc_id``, ``n_a``, ``n_b``, ``groups`` and ``links`` of each row's text with a blank before it.
 
     Side a is the byte-level BPE file ``vocabulary``, side b the SentencePiece ``model``.
     ``groups`` lists the ids as ``a1,a2|b1;a3|b2,b3`` and ``links`` has one number for each
-    group, of the tokens that end it (see SHIFT). Special tokens written out in a text are
+    group, of the tokens that end it (see SHIFT). With ``digest``, ``groups`` is the SHA-256
+    of its text, empty without tokens, which spares sending long texts. Special tokens written out in a text are
     plain text. Null and empty texts have no tokens, nor have those whose bytes either side
     doesn't give back. Each row is aligned for itself, whatever its ``doc_id``.
     """
@@ -119,6 +121,8 @@ def align(docs: DataFrame, vocabulary: str, model: str) -> DataFrame:
         aligner = load_aligner(vocabulary, model)
         for batch in slices(batches, size=PART):
             groups, links, n_a, n_b = zip(*map(aligner.align, batch.column("text").to_pylist()))
+            if digest:
+                groups = [g and hashlib.sha256(g.encode()).hexdigest() for g in groups]
             offsets = np.cumsum([0, *map(len, links)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()),
@@ -162,10 +166,10 @@ def with_support(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 def document_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two public vocabularies align in every document, with a digest of the groups."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    groups = align(docs, default_vocabulary("byte_bpe_50k.json"), default_vocabulary("piece_bpe_32k.model"))
+    groups = align(docs, default_vocabulary("byte_bpe_50k.json"), default_vocabulary("piece_bpe_32k.model"), digest=True)
     size = F.size("links").cast("long")
     aligned = saved(spark, groups.select(
         "doc_id", "n_a", "n_b", size.alias("n_groups"), size.alias("n_links"),
-        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"), "links"), "alignments")
+        F.col("groups").alias("groups_sha256"), "links"), "alignments")
     return with_support(aligned, link_counts(aligned)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
