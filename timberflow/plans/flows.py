@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from timberflow.functions.exprs import ROUGH_WOOD_PREFIX
 from timberflow.operators import balancing, cleaning, reconciliation, revisions
 from timberflow.operators.synthetic_control import synthetic_control
+from timberflow.operators.weights import fill_weights, weight_accuracy
 from timberflow.plans.inputs import REGULATED, regulated_scope
 from timberflow.sources.tables import read_reports, read_table
 from timberflow.storage import job_dir, written
@@ -65,6 +66,19 @@ def flows_balanced_to_totals(spark: SparkSession, data_dir: str, out_dir: str |
     return balanced
 
 
+def fill_missing_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Trade records with missing weights filled from their value and comparable prices.
+
+    How well known weights are met is written beside the records, with the
+    same figure for the product's median price.
+    """
+    out = out_dir or job_dir(spark, "fill_missing_weights")
+    fill_weights(written(spark, current_trade(spark, data_dir), "current_trade")).write.parquet(f"{out}/records")
+    filled = spark.read.parquet(f"{out}/records")
+    weight_accuracy(filled).write.parquet(f"{out}/accuracy")
+    return filled
+
+
 def synthetic_control_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import path of each law's members against a mix of countries without a law that moved alike before."""
     imports = current_trade(spark, data_dir, REGULATED, ("M",)).select("reporter_iso", "period", F.col("primary_value").alias("value"))
