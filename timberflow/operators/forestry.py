@@ -66,68 +66,30 @@ def item_coverage(stats: DataFrame, params: DataFrame) -> DataFrame:
     return missing.unionByName(unexpected)
 
 
-# Product words of forestry item names and the HS headings (or chapters) that
-# carry the same goods in customs statistics, as in the public HS nomenclature:
-# (product word, product class, HS code prefixes).
-ITEM_PRODUCT_CLASSES = (
-    ("roundwood", "roundwood", ("4403",)),
-    ("fuelwood", "fuelwood, chips and pellets", ("4401",)),
-    ("chips", "fuelwood, chips and pellets", ("4401",)),
-    ("pellets", "fuelwood, chips and pellets", ("4401",)),
-    ("charcoal", "charcoal", ("4402",)),
-    ("sawnwood", "sawnwood", ("4407",)),
-    ("veneer", "veneer sheets", ("4408",)),
-    ("panels", "wood-based panels", ("4410", "4411", "4412")),
-    ("pulp", "pulp", ("47",)),
-    ("paper", "paper", ("48",)),
-)
-
-
-def item_class(label):
-    """Product class of a forestry item from the product word in its name."""
-    expr = None
-    for word, cls, _ in ITEM_PRODUCT_CLASSES:
-        test = F.lower(label).contains(word)
-        expr = F.when(test, cls) if expr is None else expr.when(test, cls)
-    return expr
-
-
-def product_class(cmd_code):
-    """Product class of a customs product code from its HS prefix."""
-    expr = None
-    for _, cls, prefixes in ITEM_PRODUCT_CLASSES:
-        for prefix in prefixes:
-            test = cmd_code.startswith(prefix)
-            expr = F.when(test, cls) if expr is None else expr.when(test, cls)
-    return expr
-
-
-def reconcile_exports(stats: DataFrame, customs_exports: DataFrame) -> DataFrame:
+def reconcile_exports(stats: DataFrame, item_products: DataFrame, customs_exports: DataFrame) -> DataFrame:
     """Forestry export quantities (m3) against customs export weights (kg).
 
-    Both sides are summed per country, year and product class; ``customs_exports``
-    holds cleaned export records (reporter_iso, period, cmd_code, net_wgt).
-    One row per key of either side, the other side's value null when it has no
-    such exports; kg_per_m3 is null unless both are
-    positive.
+    Both sides are summed per country, year and the heading that ``item_products``
+    gives for each item; ``customs_exports`` holds cleaned export records
+    (reporter_iso, period, cmd_code, net_wgt). One row per key of either side,
+    the other side's value null when it has no such exports; kg_per_m3 is null
+    unless both are positive.
     """
-    wide = by_element(stats).where(F.col("area_iso").isNotNull())
     forestry = (
-        wide.withColumn("product_class", item_class(F.col("item")))
-        .where(F.col("product_class").isNotNull())
-        .groupBy(F.col("area_iso").alias("iso"), "year", "product_class")
+        by_element(stats).where(F.col("area_iso").isNotNull() & F.col("export_qty").isNotNull())
+        .join(item_products, "item_code")
+        .groupBy(F.col("area_iso").alias("iso"), "year", "heading")
         .agg(F.sum("export_qty").alias("forestry_export_qty"))
-        .where(F.col("forestry_export_qty").isNotNull())
     )
     customs = (
-        customs_exports.withColumn("product_class", product_class(F.col("cmd_code")))
-        .where(F.col("product_class").isNotNull())
-        .groupBy(F.col("reporter_iso").alias("iso"), F.col("period").alias("year"), "product_class")
+        customs_exports.withColumn("heading", F.substring("cmd_code", 1, 4))
+        .join(item_products.select("heading").distinct(), "heading", "left_semi")
+        .groupBy(F.col("reporter_iso").alias("iso"), F.col("period").alias("year"), "heading")
         .agg(F.sum("net_wgt").alias("customs_export_wgt"))
     )
-    both = forestry.join(customs, ["iso", "year", "product_class"], "full")
+    both = forestry.join(customs, ["iso", "year", "heading"], "full")
     ratio = F.when(
         (F.col("forestry_export_qty") > 0) & (F.col("customs_export_wgt") > 0),
         F.col("customs_export_wgt") / F.col("forestry_export_qty"),
     )
-    return both.select("iso", "year", "product_class", "forestry_export_qty", "customs_export_wgt", ratio.alias("kg_per_m3"))
+    return both.select("iso", "year", "heading", "forestry_export_qty", "customs_export_wgt", ratio.alias("kg_per_m3"))

@@ -155,15 +155,11 @@ def forestry_by_element(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forestry_customs_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forestry export quantities against customs export weights per country, year and product class.
-
-    Items and products are matched through their product class (roundwood,
-    sawnwood, panels, ...) taken from the item name and the HS heading.
-    """
+    """Forestry export quantities against customs export weights per country, year and heading."""
     from timberflow.plans.inputs import cleaned
 
     exports = cleaned(spark, data_dir, REGULATED, ("X",)).unionByName(cleaned(spark, data_dir, PLACEBO, ("X",)))
-    return forestry.reconcile_exports(read_table(spark, data_dir, "forestry_stats"), exports)
+    return forestry.reconcile_exports(read_table(spark, data_dir, "forestry_stats"), read_table(spark, data_dir, "item_products"), exports)
 
 
 def apparent_consumption(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,32 +128,18 @@ LATE_ARRIVALS_BY_PERIOD_SQL = """SELECT extract, period, count(*) AS rows,
   max(landed_at) AS last_landed
 FROM customs_reports GROUP BY ALL"""
 
-
-def _class_case(column: str, by_prefix: bool) -> str:
-    from timberflow.operators.forestry import ITEM_PRODUCT_CLASSES
-
-    parts = []
-    for word, cls, prefixes in ITEM_PRODUCT_CLASSES:
-        if by_prefix:
-            parts += [f"WHEN starts_with({column}, '{p}') THEN '{cls}'" for p in prefixes]
-        else:
-            parts.append(f"WHEN contains(lower({column}), '{word}') THEN '{cls}'")
-    return "CASE " + " ".join(parts) + " END"
-
-
 FORESTRY_CUSTOMS_RECONCILIATION_SQL = f"""WITH wide AS ({_FORESTRY_WIDE_SQL}),
 {clean('due_diligence', ('X',), 'exp_reg')},
 {clean('placebo', ('X',), 'exp_pla')},
-f AS (SELECT area_iso AS iso, year, {_class_case('item', False)} AS product_class, sum(export_qty) AS forestry_export_qty
-      FROM wide WHERE area_iso IS NOT NULL GROUP BY ALL),
-c AS (SELECT reporter_iso AS iso, period AS year, {_class_case('cmd_code', True)} AS product_class,
-             sum(net_wgt) AS customs_export_wgt
-      FROM (SELECT * FROM exp_reg UNION ALL SELECT * FROM exp_pla) GROUP BY ALL)
-SELECT iso, year, product_class, f.forestry_export_qty, c.customs_export_wgt,
+f AS (SELECT area_iso AS iso, year, heading, sum(export_qty) AS forestry_export_qty
+      FROM wide JOIN item_products USING (item_code) WHERE area_iso IS NOT NULL AND export_qty IS NOT NULL GROUP BY ALL),
+c AS (SELECT reporter_iso AS iso, period AS year, substr(cmd_code, 1, 4) AS heading, sum(net_wgt) AS customs_export_wgt
+      FROM (SELECT * FROM exp_reg UNION ALL SELECT * FROM exp_pla)
+      WHERE substr(cmd_code, 1, 4) IN (SELECT heading FROM item_products) GROUP BY ALL)
+SELECT iso, year, heading, f.forestry_export_qty, c.customs_export_wgt,
        CASE WHEN f.forestry_export_qty > 0 AND c.customs_export_wgt > 0
             THEN c.customs_export_wgt / f.forestry_export_qty END AS kg_per_m3
-FROM (SELECT * FROM f WHERE product_class IS NOT NULL AND forestry_export_qty IS NOT NULL) f
-FULL JOIN (SELECT * FROM c WHERE product_class IS NOT NULL) c USING (iso, year, product_class)"""
+FROM f FULL JOIN c USING (iso, year, heading)"""
 
 REVISION_EFFECT_ON_INDEX_SQL = f"""WITH {clean()},
 {sides()},
