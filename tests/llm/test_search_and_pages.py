@@ -39,6 +39,10 @@ def test_url_verdicts(spark):
     assert got[3][2:] == ("com/de/", "block") and got[4] == got[5] == ("", "", None, "allow")
     assert got[6][2:] == (None, "block") and got[7][2:] == (None, "allow")
     assert url_filters.url_verdicts(pages.limit(0), rules, listed).count() == 0
+    clashing = pages.withColumns({c: F.lit("own") for c in ("verdict", "rule", "host", "path", "key")})
+    again = url_filters.url_verdicts(clashing, rules, listed)
+    assert sorted(map(str, again.select("page_id", "host", "path", "rule", "verdict").collect())) == sorted(
+        map(str, url_filters.url_verdicts(pages, rules, listed).select("page_id", "host", "path", "rule", "verdict").collect()))
 
 
 def test_filter_passes_every_listed_key_and_few_others(spark):

@@ -68,9 +68,10 @@ def url_verdicts(pages: DataFrame, rules: DataFrame, listed: DataFrame) -> DataF
     ``rules`` (verdict, host, path) fit a host and its subdomains where the path starts
     with theirs; the longest wins, and ``rule`` names it. Other URLs are blocked if their
     canonical form is in ``listed`` (host, path), else allowed. The distinct path lengths
-    of the rules reach the driver. Repeated and null URLs are judged row by row.
+    of the rules reach the driver. Repeated and null URLs are judged row by row. Columns that
+    ``pages`` has under these names are replaced.
     """
-    pages = with_canonical(pages)
+    pages = with_canonical(pages.drop("rule", "verdict"))
     lengths = sorted(r[0] for r in rules.select(F.length("path")).distinct().collect())
     keys = rules.select("verdict", F.concat("host", "path").alias("key"), F.concat("host", "path").alias("rule")).unionAll(
         listed.distinct().select(F.lit("block"), F.concat(F.lit("="), "host", "path"), F.lit(None).cast("string"))).dropDuplicates(["key"])
