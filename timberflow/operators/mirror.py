@@ -98,26 +98,16 @@ def mirror_flows_co_partitioned(filtered: DataFrame, with_sides: bool = False) -
     """Mirror flows from cleaned-but-not-de-duplicated rows, one shuffle per side.
 
     ``filtered`` holds the nine cleaning columns after the row rules and
-    before removing repeats. Each side is grouped on the flow key with the
-    set of its distinct (weight, value) versions: copies collapse map-side
-    before the shuffle (a batch landed many times never piles up in one
-    task), and the grouped output is already hash-partitioned on the flow
-    key, so the pairing join needs no further exchange. Exploding the sets
-    gives exactly the de-duplicated rows of each side.
+    before removing repeats. Each side is dealt on the flow key once; removing
+    repeats and the pairing join both keep that partitioning. Repeats are
+    removed by sorted or hashed rows that can spill, never in one key's array.
     """
     oriented = oriented_reports(filtered)
     sides = []
     for flow, suffix in (("X", "_exp"), ("M", "_imp")):
-        versions = (
-            oriented.where(F.col("flow_code") == flow)
-            .groupBy(*FLOW_KEY)
-            .agg(F.collect_set(F.struct("net_wgt", "primary_value")).alias("_versions"))
-        )
-        side = versions.select(*FLOW_KEY, F.explode("_versions").alias("_v")).select(
-            *FLOW_KEY,
-            F.col("_v.net_wgt").alias(f"net_wgt{suffix}"),
-            F.col("_v.primary_value").alias(f"primary_value{suffix}"),
-        )
+        side = oriented.where(F.col("flow_code") == flow).select(
+            *FLOW_KEY, F.col("net_wgt").alias(f"net_wgt{suffix}"), F.col("primary_value").alias(f"primary_value{suffix}"),
+        ).repartition(*FLOW_KEY).distinct()
         if with_sides:
             side = side.withColumn(f"has{suffix}", F.lit(True))
         sides.append(side)
