@@ -18,12 +18,12 @@ The driver only ever receives one number per round; the per-group state
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timberflow.storage import shared_dir
+from timberflow.storage import shared_dir, written
 
 _V = "_rank_v"
 
@@ -162,6 +162,36 @@ def rank_select(
     return result
 
 
+def ranks_of_counts(
+    counts: DataFrame, keys: Sequence[str], positions: Mapping[str, Callable[[Column], Column]]
+) -> DataFrame:
+    """Per group of ``keys``: ``n`` and the values at several positions, one column each.
+
+    ``counts`` has one row per group and ``value`` with how many ``times`` it occurs; keys
+    are not null. The values are sorted over all partitions once. Row counts per partition
+    tell where each position lies, and only those partitions are ranked, so no group has to
+    fit in a task and more positions cost no further pass.
+    """
+    keys = list(keys)
+    ordered = written(
+        counts.sparkSession,
+        counts.select(*keys, "value", "times").repartitionByRange(*keys, "value").withColumn("_part", F.spark_partition_id()),
+        "counted_values",
+    )
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy(*keys, "_part").agg(F.sum("times").alias("_rows")).select(
+        *keys, "_part", "_rows",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"), F.sum("_rows").over(group).alias("n"))
+    named = F.array(*[F.struct(F.lit(name).alias("name"), at(F.col("n")).cast("bigint").alias("at")) for name, at in positions.items()])
+    wanted = parts.withColumn("_wanted", F.filter(
+        named, lambda w: (w["at"] >= F.col("_before")) & (w["at"] < F.col("_before") + F.col("_rows")))).where(F.size("_wanted") > 0)
+    upto = F.col("_before") + F.sum("times").over(Window.partitionBy(*keys, "_part").orderBy("value"))
+    found = ordered.join(wanted, [*keys, "_part"]).withColumn("_upto", upto).select(*keys, "n", "value", "times", "_upto", F.explode("_wanted").alias("_w"))
+    found = found.where((F.col("_w.at") < F.col("_upto")) & (F.col("_w.at") >= F.col("_upto") - F.col("times")))
+    return found.groupBy(*keys, "n").agg(*[F.max(F.when(F.col("_w.name") == name, F.col("value"))).alias(name) for name in positions])
+
+
 def nearest_rank(q: float) -> Callable[[Column], Column]:
     """Zero-based nearest-rank position floor((n - 1) * q + 0.5)."""
     return lambda n: F.floor((n - F.lit(1)).cast("double") * F.lit(q) + F.lit(0.5))

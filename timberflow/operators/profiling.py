@@ -1,7 +1,7 @@
 """Column profiles: counts, nulls, mean, spread, extremes and exact quartiles.
 
 One aggregate pass gives counts, nulls, moments and extremes; the quartiles
-come from the exact rank selection of :mod:`timberflow.functions.ranks`. Only
+of all columns come from one sort of their counted values. Only
 the finished profile (one row per column) is rendered to text.
 """
 
@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from timberflow.functions.ranks import rank_select
-from timberflow.storage import shared_dir
+from timberflow.functions.ranks import nearest_rank, ranks_of_counts
 
 QUARTILES = (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))
 PROFILE_COLUMNS = ("column_name", "count", "null_count", "mean", "std", "min", "q25", "q50", "q75", "max")
@@ -34,14 +33,11 @@ def _render(values: pd.Series, integral: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-def profile_columns(df: DataFrame, materialize: bool = False) -> DataFrame:
+def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column of ``df`` with its statistics rendered as strings.
 
-    ``materialize`` writes the long table of numeric values once (to the
-    checkpoint folder) before the rank selection reads it several times; use
-    it when ``df`` is expensive to recompute rather than a plain scan.
+    ``df`` is read twice: for the aggregates and for the counted values behind the quartiles.
     """
-    shared_dir(df.sparkSession)
     fields = df.schema.fields
     numeric = [f.name for f in fields if isinstance(f.dataType, T.NumericType)]
     integral = {f.name for f in fields if isinstance(f.dataType, T.IntegralType)}
@@ -73,20 +69,11 @@ def profile_columns(df: DataFrame, materialize: bool = False) -> DataFrame:
     )
     if numeric:
         pairs = ", ".join(f"'{n}', CAST(`{n}` AS DOUBLE)" for n in numeric)
-        melted = df.selectExpr(f"stack({len(numeric)}, {pairs}) AS (column_name, value)").where(
-            F.col("value").isNotNull()
-        )
-        if materialize:
-            melted = melted.checkpoint()
-        qs = df.sparkSession.createDataFrame([(name, q) for name, q in QUARTILES], "qname string, q double")
-        per_q = melted.crossJoin(F.broadcast(qs))
-        ranked = rank_select(
-            per_q, ["column_name", "qname", "q"], "value",
-            lambda n: F.floor((n - F.lit(1)).cast("double") * F.col("q") + F.lit(0.5)),
-        )
-        wide = ranked.groupBy("column_name").agg(
-            *[F.max(F.when(F.col("qname") == name, F.col("value"))).alias(name) for name, _ in QUARTILES]
+        counted = (
+            df.selectExpr(f"stack({len(numeric)}, {pairs}) AS (column_name, value)").where(F.col("value").isNotNull())
+            .groupBy("column_name", "value").agg(F.count("*").alias("times"))
         )
+        wide = ranks_of_counts(counted, ["column_name"], {name: nearest_rank(q) for name, q in QUARTILES}).drop("n")
         long = long.join(wide, "column_name", "left")
     else:
         long = long.select("*", *[F.lit(None).cast("double").alias(name) for name, _ in QUARTILES])

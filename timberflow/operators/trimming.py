@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timberflow.functions.ranks import nearest_rank, rank_select
@@ -18,14 +18,15 @@ from timberflow.operators.cleaning import MEASURES
 DEFAULT_Q = 0.05
 
 
-def melt_measures(df: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Long form (measure, value) of the measure columns."""
+def melt_measures(df: DataFrame, measures: Sequence[str] = MEASURES, keep: Sequence[str] = ()) -> DataFrame:
+    """Long form (measure, value) of the measure columns, after the columns of ``keep``."""
     pairs = ", ".join(f"'{m}', `{m}`" for m in measures)
-    return df.selectExpr(f"stack({len(measures)}, {pairs}) AS (measure, value)")
+    return df.selectExpr(*keep, f"stack({len(measures)}, {pairs}) AS (measure, value)")
 
 
-def _every_measure(df: DataFrame, result: DataFrame, measures: Sequence[str]) -> DataFrame:
-    names = df.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
+def every_measure(spark: SparkSession, result: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """(measure, n, cut) from (measure, n, value), with a row for measures without values too."""
+    names = spark.createDataFrame([(m,) for m in measures], "measure string")
     return names.join(result, "measure", "left").select(
         "measure",
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
@@ -42,7 +43,7 @@ def low_tail_cuts(
     and a null cut.
     """
     cuts = rank_select(melt_measures(clean, measures), ["measure"], "value", nearest_rank(q))
-    return _every_measure(clean, cuts, measures)
+    return every_measure(clean.sparkSession, cuts, measures)
 
 
 def approx_low_tail_cuts(
@@ -72,11 +73,11 @@ def approx_low_tail_cuts(
         )
     if not rows:
         empty = clean.sparkSession.createDataFrame([], "measure string, n bigint, value double")
-        return _every_measure(clean, empty, measures)
+        return every_measure(clean.sparkSession, empty, measures)
     result = rows[0]
     for r in rows[1:]:
         result = result.unionByName(r)
-    return _every_measure(clean, result, measures)
+    return every_measure(clean.sparkSession, result, measures)
 
 
 def trim_low_outliers(

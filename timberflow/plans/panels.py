@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timberflow.functions.exprs import period_int
 from timberflow.functions.ranks import nearest_rank, rank_select
 from timberflow.operators import cleaning, policy, trimming
+from timberflow.operators.kept_cuts import KeptCuts
 from timberflow.operators.profiling import profile_columns
 from timberflow.plans.inputs import PLACEBO, REGULATED, cleaned, regulated_scope, scope_for
 from timberflow.sources import schemas, sinks
 from timberflow.sources.tables import read_reports, read_table
-from timberflow.storage import job_dir
+from timberflow.storage import job_dir, written
 
 
 def cleaned_imports(spark: SparkSession, data_dir: str, extract: str = REGULATED) -> DataFrame:
@@ -24,6 +27,24 @@ def low_tail_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trimming.low_tail_cuts(cleaned_imports(spark, data_dir))
 
 
+def cuts_by_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None, landings: int = 4) -> DataFrame:
+    """The trimming cuts after each of ``landings`` groups of report batches, oldest first.
+
+    The cuts are those of the reports current at that time. They are kept in ``out_dir``,
+    where a later run takes in only batches that are new since.
+    """
+    kept = KeptCuts(spark, out_dir or job_dir(spark, "kept_cuts"))
+    reports = read_reports(spark, data_dir, REGULATED)
+    # The window runs over one row per batch, a list of downloads.
+    batches = written(spark, reports.groupBy("batch").agg(F.min("landed_at").alias("at")).select(
+        "batch", F.ntile(landings).over(Window.orderBy("at", "batch")).alias("landing")), "landings")
+    found = []
+    for landing in range(1, landings + 1):
+        kept.land(reports.join(batches.where(F.col("landing") == landing), "batch", "left_semi"))
+        found.append(kept.cuts().select(F.lit(landing).alias("landing"), "measure", "n", "cut"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def approx_low_tail_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trimming.approx_low_tail_cuts(cleaned_imports(spark, data_dir))
 
@@ -68,16 +89,15 @@ def panel_table(spark: SparkSession, data_dir: str, extract: str = REGULATED) ->
 
 
 def _panel_job(spark: SparkSession, data_dir: str, extract: str, out: str, profile: bool) -> DataFrame:
-    sc = scope_for(spark, data_dir, extract)
+    sc = written(spark, scope_for(spark, data_dir, extract), "scope")
     clean = cleaned_imports(spark, data_dir, extract)
     trimmed = trimming.trim_low_outliers(clean, trimming.low_tail_cuts(clean))
-    final = policy.policy_flag(policy.attach_parent(trimmed, sc), sc)
+    final = written(spark, policy.policy_flag(policy.attach_parent(trimmed, sc), sc), "panel")
     sinks.write_csv(final.orderBy(*policy.PANEL_ORDER), f"{out}/panel")
-    written = sinks.read_csv(spark, f"{out}/panel", schemas.PANEL)
     if profile:
         profile_columns(clean).write.parquet(f"{out}/profile_cleaned")
-        profile_columns(written).write.parquet(f"{out}/profile_panel")
-    return written
+        profile_columns(final).write.parquet(f"{out}/profile_panel")
+    return sinks.read_csv(spark, f"{out}/panel", schemas.PANEL)
 
 
 def policy_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -113,7 +133,7 @@ def partitioned_panel_write(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def profile_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile_columns(panel_table(spark, data_dir), materialize=True)
+    return profile_columns(panel_table(spark, data_dir))
 
 
 def panel_annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:

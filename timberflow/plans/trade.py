@@ -12,7 +12,7 @@ from timberflow.operators.profiling import profile_columns
 from timberflow.plans.inputs import REGULATED, cleaned
 from timberflow.sources import schemas, sinks
 from timberflow.sources.tables import read_reports, read_table, table_path
-from timberflow.storage import job_dir
+from timberflow.storage import job_dir, written
 
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +59,10 @@ def mirror_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     profile is written beside it.
     """
     out = out_dir or job_dir(spark, "mirror_flows")
-    sinks.write_csv(mirror_table(spark, data_dir), f"{out}/mirror")
-    written = sinks.read_csv(spark, f"{out}/mirror", schemas.MIRROR)
-    profile_columns(written).write.parquet(f"{out}/profile")
-    return written
+    flows = written(spark, mirror_table(spark, data_dir), "mirror_table")
+    sinks.write_csv(flows, f"{out}/mirror")
+    profile_columns(flows).write.parquet(f"{out}/profile")
+    return sinks.read_csv(spark, f"{out}/mirror", schemas.MIRROR)
 
 
 def mirror_flows_iso_keys(spark: SparkSession, data_dir: str) -> DataFrame:
