@@ -28,6 +28,13 @@ def test_latest_is_order_independent(spark):
     assert by_period == {"2015": 120.0, "2016": 2.0}
 
 
+def test_latest_sorts_no_rows_before_they_are_dealt(spark):
+    latest = revisions.latest_revisions(reports_df(spark, _rows()))
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Sort" not in plan[plan.index("Exchange"):]
+
+
 def test_batch_audit_counts(spark):
     audit = {r["batch"]: r for r in revisions.batch_audit(reports_df(spark, _rows())).collect()}
     first = audit["due_diligence/X/2015/run-001"]

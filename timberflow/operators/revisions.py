@@ -4,8 +4,8 @@ A report is identified by (extract, period, reporter, flow, partner, product).
 A download run can land a report again (an exact repeat) or re-issue it with
 changed measures (a revision, landed later). The current version of a report
 is the row from its latest landed batch. Picking it is an aggregate with
-``max_by`` per key, which combines map-side, so a reporter with a third of
-all rows never lands in one task.
+``max_by`` per key. Rows are dealt once, on the whole key, so a reporter with a third
+of all rows never lands in one task.
 """
 
 from __future__ import annotations
@@ -25,13 +25,14 @@ def latest_revisions(reports: DataFrame, payload=VERSION_PAYLOAD) -> DataFrame:
     """One row per report key: the version with the greatest (landed_at, batch).
 
     Landing a batch again, or landing batches in another order, gives the
-    same result.
+    same result. Few reports have several versions, so rows are dealt before they are
+    aggregated: to combine them first, each scan task would sort all its rows and spill.
     """
     payload = list(payload)
     for needed in ("landed_at", "batch"):
         if needed not in payload:
             payload.append(needed)
-    latest = reports.groupBy(*REPORT_KEY).agg(
+    latest = reports.select(*REPORT_KEY, *payload).repartition(*REPORT_KEY).groupBy(*REPORT_KEY).agg(
         F.max_by(F.struct(*payload), F.struct("landed_at", "batch")).alias("_v")
     )
     return latest.select(*REPORT_KEY, *[F.col(f"_v.{c}").alias(c) for c in payload])
